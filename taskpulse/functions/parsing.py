@@ -17,10 +17,12 @@ from taskpulse.schemas import trace_schema
 
 # Outer white space removed from a log or topic line before it is split.
 LINE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+# ASCII white space around a field: space, tab, LF, VT, FF and CR.
+FIELD_SPACE = r"[ \t\n\x0B\f\r]"
 # Integer text: optional sign and digits, then an optional fraction that is dropped.
-INTEGER_TEXT = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
+INTEGER_TEXT = rf"^{FIELD_SPACE}*([+-]?[0-9]+)(\.[0-9]*)?{FIELD_SPACE}*$"
 # Decimal or exponent float text.
-FLOAT_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+FLOAT_TEXT = rf"^{FIELD_SPACE}*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{FIELD_SPACE}*$"
 # Hex codes of the bytes trimmed from published lines: space, tab, LF, VT, FF and CR.
 PUBLISH_SPACE_HEX = "(?:20|09|0A|0B|0C|0D)"
 
@@ -29,6 +31,11 @@ MIN_EVENT_MS = -62135596800000
 MAX_EVENT_MS = 253402300799999
 
 
+def trim_field(field: Column) -> Column:
+    """A field without its surrounding ASCII white space."""
+    return F.regexp_replace(field, rf"^{FIELD_SPACE}+|{FIELD_SPACE}+$", "")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -63,12 +70,12 @@ def parse_long(field: Column) -> Column:
 
 def parse_float(field: Column) -> Column:
     """32-bit float of decimal or exponent text; NULL for anything else."""
-    return F.when(field.rlike(FLOAT_TEXT), F.trim(field).try_cast(T.FloatType()))
+    return F.when(field.rlike(FLOAT_TEXT), trim_field(field).try_cast(T.FloatType()))
 
 
 def parse_bool(field: Column) -> Column:
     """``0``/``false`` and ``1``/``true``, any case; NULL otherwise."""
-    v = F.lower(F.trim(field))
+    v = F.lower(trim_field(field))
     return F.when(v.isin("1", "true"), F.lit(True)).when(v.isin("0", "false"), F.lit(False))
 
 

@@ -2,7 +2,7 @@
 
 Spark has no as-of join.  A history table (one row per key and time at
 which some value was set) becomes validity intervals ``[valid_from,
-valid_to)``; facts then join on the key with ``valid_from <= t < valid_to``.
+valid_to)``, the last one open-ended (``valid_to`` NULL); facts then join on the key with ``valid_from <= t < valid_to``.
 The join stays an equi-join on the key, so Catalyst picks a broadcast hash
 join while the history is below the broadcast threshold and a sort-merge
 join (with adaptive skew splitting of hot keys) beyond it.  Histories are
@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LONG_MIN = -9223372036854775808
-LONG_MAX = 9223372036854775807
 
 
 def validity_intervals(
@@ -45,7 +44,7 @@ def validity_intervals(
     return per_time.select(
         *keys,
         start.alias("valid_from"),
-        F.coalesce(nxt, F.lit(LONG_MAX)).alias("valid_to"),
+        nxt.alias("valid_to"),
         *values,
     )
 
@@ -65,6 +64,6 @@ def asof_join(
     )
     cond = [facts[k] == iv[f"_iv_{k}"] for k in keys]
     cond.append(iv["valid_from"] <= facts[fact_time])
-    cond.append(facts[fact_time] < iv["valid_to"])
+    cond.append(iv["valid_to"].isNull() | (facts[fact_time] < iv["valid_to"]))
     joined = facts.join(iv, cond, how)
     return joined.drop(*[f"_iv_{k}" for k in keys], "valid_from", "valid_to")

@@ -1,9 +1,12 @@
 """The keyed failure-metrics store on plain Parquet files.
 
-A store is a folder laid out as ``index_name=<target>/batch_id=<n>/``.
-Every write of a batch replaces exactly its own folder, so a retried batch
-leaves the store as it was, and a record's current version is the one with
-the greatest ``batch_id`` in its target.  Reads resolve that version with
+A store is a folder laid out as ``index_name=<target>/commit=<n>/``.  Each
+row is one version of a record and carries the ``batch_id`` that wrote it.
+A commit is one write: a streaming micro-batch (commit = batch id) or one
+bulk apply of many versions.  Every write replaces exactly its own commit
+folder, so a retried write leaves the store as it was, and a record's
+current version is the one with the greatest ``batch_id`` in its target.
+Bulk applies write one folder per target, not one per batch.  Reads resolve that version with
 one aggregation keyed by ``(index_name, doc_id)``, never by sorting.
 
 Update-mode streams emit a record again each time its counts change; each
@@ -36,15 +39,16 @@ def target_filter(targets: str | Sequence[str], column: str = "index_name") -> C
     return cond
 
 
-def batch_path(store: str, index_name: str, batch_id: int) -> str:
-    return f"{store.rstrip('/')}/index_name={index_name}/batch_id={int(batch_id)}"
+def commit_path(store: str, index_name: str, commit: int) -> str:
+    return f"{store.rstrip('/')}/index_name={index_name}/commit={int(commit)}"
 
 
 def write_metric_batch(records: DataFrame, store: str, index_name: str, batch_id: int) -> None:
-    """Write one batch of metric records to its own folder, replacing any earlier try."""
-    records.select(*METRIC_COLUMNS).write.mode("overwrite").parquet(
-        batch_path(store, index_name, batch_id)
+    """Write one batch of metric records as its own commit, replacing any earlier try."""
+    rows = records.select(
+        "doc_id", F.lit(int(batch_id)).cast("long").alias("batch_id"), *RECORD_COLUMNS
     )
+    rows.write.mode("overwrite").parquet(commit_path(store, index_name, batch_id))
 
 
 def metric_sink(store: str, index_name: str) -> Callable[[DataFrame, int], None]:
@@ -56,26 +60,30 @@ def metric_sink(store: str, index_name: str) -> Callable[[DataFrame, int], None]
     return upsert
 
 
-def write_metric_versions(versions: DataFrame, store: str) -> None:
-    """Apply stored metric versions (``index_name``, ``batch_id`` and record columns).
+def write_metric_versions(versions: DataFrame, store: str, commit: int = 0) -> None:
+    """Apply many metric versions (``index_name``, ``batch_id`` and record columns) as one commit.
 
-    Rows are grouped into their batches; exact retries of a batch collapse to
-    one write.  Dynamic partition overwrite replaces only the batches present,
-    so applying any batch again changes nothing.
+    Exact retries of a batch collapse to one row per (target, batch, doc_id).
+    Dynamic partition overwrite replaces only this commit's folders, so a
+    retried apply changes nothing, and applying a batch again in a later
+    commit adds only versions equal to those already held.  Rows are
+    clustered by ``doc_id`` so that each file covers a narrow key range.
     """
     batches = versions.dropDuplicates(["index_name", "batch_id", "doc_id"])
     (
         batches.select(*STORED_METRIC_COLUMNS)
-        .repartition("index_name", "batch_id")
+        .withColumn("commit", F.lit(int(commit)).cast("long"))
+        .repartitionByRange("index_name", "doc_id")
+        .sortWithinPartitions("index_name", "doc_id", "batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("index_name", "batch_id")
+        .partitionBy("index_name", "commit")
         .parquet(store)
     )
 
 
 def read_metric_store(spark: SparkSession, store: str) -> DataFrame:
-    """Every stored version, with ``index_name`` and ``batch_id`` from the folder names."""
+    """Every stored version, with ``index_name`` from the folder names."""
     return spark.read.option("basePath", store).parquet(store).select(*STORED_METRIC_COLUMNS)
 
 
