@@ -21,8 +21,8 @@ LINE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 FIELD_SPACE = r"[ \t\n\x0B\f\r]"
 # Integer text: optional sign and digits, then an optional fraction that is dropped.
 INTEGER_TEXT = rf"^{FIELD_SPACE}*([+-]?[0-9]+)(\.[0-9]*)?{FIELD_SPACE}*$"
-# Decimal or exponent float text.
-FLOAT_TEXT = rf"^{FIELD_SPACE}*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{FIELD_SPACE}*$"
+# Decimal or exponent float text; group 1 is the number without its white space.
+FLOAT_TEXT = rf"^{FIELD_SPACE}*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?){FIELD_SPACE}*$"
 # Hex codes of the bytes trimmed from published lines: space, tab, LF, VT, FF and CR.
 PUBLISH_SPACE_HEX = "(?:20|09|0A|0B|0C|0D)"
 
@@ -63,14 +63,17 @@ def split_fields(line: Column | str) -> Column:
 
 
 def parse_long(field: Column) -> Column:
-    """Integer part of integer or ``101.0``-style text; NULL when not a number or out of range."""
-    digits = F.regexp_extract(field, INTEGER_TEXT, 1)
-    return F.when(field.rlike(INTEGER_TEXT), digits.try_cast(T.LongType()))
+    """Integer part of integer or ``101.0``-style text; NULL when not a number or out of range.
+
+    One regex per field: text that does not match extracts as empty, which
+    casts to NULL.
+    """
+    return F.regexp_extract(field, INTEGER_TEXT, 1).try_cast(T.LongType())
 
 
 def parse_float(field: Column) -> Column:
     """32-bit float of decimal or exponent text; NULL for anything else."""
-    return F.when(field.rlike(FLOAT_TEXT), trim_field(field).try_cast(T.FloatType()))
+    return F.regexp_extract(field, FLOAT_TEXT, 1).try_cast(T.FloatType())
 
 
 def parse_bool(field: Column) -> Column:

@@ -23,6 +23,22 @@ TASK_EVENT_FIELDS = 13
 MAX_EVENT_CODE = 8
 
 
+def spread(records: DataFrame, factor: int = 2) -> DataFrame:
+    """Spread CPU-heavy row work over the cores when the input has too few splits.
+
+    A large topic dump is read in many splits and is left as it is; a small
+    one (one Parquet row group, one file) would otherwise parse on a single
+    core.  Streaming frames are never repartitioned here.
+    """
+    if records.isStreaming:
+        return records
+    spark = records.sparkSession
+    want = spark.sparkContext.defaultParallelism * factor
+    if records.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return records.repartition(want)
+    return records
+
+
 def _line(value: str) -> Column:
     return strip_line(F.col(value).cast("string"))
 
@@ -41,7 +57,7 @@ def parse_events(
     milliseconds (or microseconds with ``time_unit="us"``).
     """
     keep = list(keep)
-    split = records.select(*keep, split_fields(_line(value)).alias("_fields"))
+    split = spread(records).select(*keep, split_fields(_line(value)).alias("_fields"))
     typed = split.select(*keep, *cast_fields("_fields", table))
     return typed.withColumn("time_ts", event_time("time", time_unit))
 
@@ -54,7 +70,7 @@ def classify_records(records: DataFrame, keep: Sequence[str] = RECORD_KEYS, valu
     ``bad_event_type`` outside the known codes.
     """
     keep = list(keep)
-    staged = records.select(*keep, _line(value).alias("line")).withColumn(
+    staged = spread(records).select(*keep, _line(value).alias("line")).withColumn(
         "_fields", split_fields("line")
     )
     typed = staged.select(

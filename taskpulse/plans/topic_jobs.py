@@ -35,11 +35,14 @@ def quarantine_malformed_events(spark: SparkSession, base: str) -> DataFrame:
 
     Good records are written on as typed events beside the quarantine table.
     """
-    classified = ev.classify_records(topic(spark, base))
+    classified = ev.classify_records(topic(spark, base)).persist()
     bad_path = scratch_path(spark, "quarantine")
     good_path = scratch_path(spark, "good_events")
-    ev.quarantine(classified).write.mode("overwrite").parquet(bad_path)
-    ev.good_events(classified).write.mode("overwrite").parquet(good_path)
+    try:
+        ev.quarantine(classified).write.mode("overwrite").parquet(bad_path)
+        ev.good_events(classified).write.mode("overwrite").parquet(good_path)
+    finally:
+        classified.unpersist()
     return spark.read.parquet(bad_path)
 
 
