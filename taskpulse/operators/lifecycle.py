@@ -96,9 +96,11 @@ def scheduling_delay_summary(delays: DataFrame) -> DataFrame:
     )
 
 
-def schedules_with_end(task_events: DataFrame) -> DataFrame:
+def schedules_with_end(task_events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """SCHEDULE rows with ``end_time`` and ``outcome`` of the task's first later ending row.
 
+    ``extra`` names further columns of the SCHEDULE row to carry along.
+
     The frame runs over strictly later times in descending order, so the
     window keeps a running minimum instead of rescanning the rest of the task.
     """
@@ -116,6 +118,7 @@ def schedules_with_end(task_events: DataFrame) -> DataFrame:
         F.col("time").alias("start_time"),
         F.col("_end.time").alias("end_time"),
         F.col("_end.event_type").alias("outcome"),
+        *extra,
     )
 
 
