@@ -14,7 +14,7 @@ from taskpulse.operators.metrics import failure_metrics
 from taskpulse.operators.quality import validate_trace_tables as validate
 from taskpulse.operators.timing import replay_lines, replay_messages, retime_events, trace_event_gaps as gaps
 from taskpulse.schemas import TRACE_TABLES, TRACE_TIME_AFTER, column_names
-from taskpulse.session import ensure_checkpoint_dir, scratch_path
+from taskpulse.session import scratch_path
 from taskpulse.sources.tables import read_table
 from taskpulse.sources.trace import select_parts
 
@@ -186,15 +186,15 @@ def task_failure_model(spark: SparkSession, base: str) -> DataFrame:
     """Held-out quality of a model predicting failed attempts from requests, priority, class and usage."""
     from taskpulse.operators.models import attempt_features, task_failure_model as fit
 
-    ensure_checkpoint_dir(spark)
-    feats = attempt_features(task_events(spark, base), _t(spark, base, "task_usage")).checkpoint(eager=True)
-    return fit(feats)
+    path = scratch_path(spark, "attempt_features")
+    attempt_features(task_events(spark, base), _t(spark, base, "task_usage")).write.parquet(path)
+    return fit(spark.read.parquet(path))
 
 
 def machine_usage_clusters(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
     """Machines grouped into kinds by CPU, memory and CPI use and capacity."""
     from taskpulse.operators.models import machine_profiles, machine_usage_clusters as cluster
 
-    ensure_checkpoint_dir(spark)
-    profiles = machine_profiles(_t(spark, base, "task_usage"), _t(spark, base, "machine_events"))
-    return cluster(profiles.checkpoint(eager=True), k)
+    path = scratch_path(spark, "machine_profiles")
+    machine_profiles(_t(spark, base, "task_usage"), _t(spark, base, "machine_events")).write.parquet(path)
+    return cluster(spark.read.parquet(path), k)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskpulse.schemas import TOPIC_SCHEMA
@@ -71,11 +71,13 @@ def table_sink(folder: str, keep: Sequence[str] = ()):
 
 
 def publish_to_table(messages: DataFrame, folder: str, keep: Sequence[str] = ()) -> int:
-    """Publish a batch of messages to a topic table and return the number sent."""
-    sent = Observation("ingest")
-    observed = messages.observe(sent, F.count(F.lit(1)).alias("messages"))
-    observed.select(*keep, "value").write.mode("overwrite").parquet(folder)
-    return int(sent.get["messages"])
+    """Publish a batch of messages to a topic table and return the number sent.
+
+    The count comes from the written files' footers, so it costs no second
+    pass over the data.
+    """
+    messages.select(*keep, "value").write.mode("overwrite").parquet(folder)
+    return messages.sparkSession.read.parquet(folder).count()
 
 
 def read_topic_table(spark: SparkSession, folder: str) -> DataFrame:
