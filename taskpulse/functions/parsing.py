@@ -51,10 +51,14 @@ def strip_bytes(value: Column | str) -> Column:
     Works on the hex form so that invalid UTF-8 and byte-order marks pass
     through untouched; each regex alternative consumes one whole byte.
     """
-    h = F.hex(_col(value))
+    v = _col(value)
+    space = ["20", "09", "0A", "0B", "0C", "0D"]
+    edge = F.hex(F.substring(v, 1, 1)).isin(*space) | F.hex(F.substring(v, -1, 1)).isin(*space)
+    h = F.hex(v)
     h = F.regexp_replace(h, f"^{PUBLISH_SPACE_HEX}+", "")
     h = F.regexp_replace(h, f"(?:{PUBLISH_SPACE_HEX})+$", "")
-    return F.unhex(h)
+    # Only lines with white space at an edge take the hex path.
+    return F.when(edge, F.unhex(h)).otherwise(v)
 
 
 def split_fields(line: Column | str) -> Column:
