@@ -16,6 +16,8 @@ def topic(spark, lines):
     return spark.createDataFrame(rows, "msg_partition long, msg_offset long, msg_ts timestamp, value binary")
 
 
+# Made-up task-event lines for the test: float-formatted IDs, window edges, missing keys,
+# short and long lines, a bad type, a bad time and an empty line.
 GOLDEN = [
     f"{BASE},,6000000001,0,101.0,1,uA=,2,9,0.0125,0.0159,0.0004,0",
     f"{BASE + 10000},,6000000001,0,101.0,3,uA=,2,9,0.0125,0.0159,0.0004,0",
