@@ -218,7 +218,8 @@ FROM m GROUP BY machine_ID"""
 
 MACHINE_ATTRIBUTES_CURRENT_SQL = """WITH a AS (SELECT DISTINCT * FROM machine_attributes),
 l AS (SELECT machine_ID, attribute_name,
-             arg_max((attribute_deleted, attribute_value), (time, attribute_deleted, attribute_value)) AS d,
+             arg_max((attribute_deleted, attribute_value),
+                     (time, attribute_deleted, attribute_value IS NOT NULL, attribute_value)) AS d,
              max(time) AS set_time
       FROM a GROUP BY ALL)
 SELECT machine_ID, attribute_name, d[2] AS attribute_value, set_time FROM l WHERE NOT d[1]"""
