@@ -16,13 +16,13 @@ from pyspark.sql import types as T
 from taskpulse.schemas import trace_schema
 
 # Outer white space removed from a log or topic line before it is split.
-LINE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+LINE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+\z"
 # ASCII white space around a field: space, tab, LF, VT, FF and CR.
 FIELD_SPACE = r"[ \t\n\x0B\f\r]"
 # Integer text: optional sign and digits, then an optional fraction that is dropped.
-INTEGER_TEXT = rf"^{FIELD_SPACE}*([+-]?[0-9]+)(\.[0-9]*)?{FIELD_SPACE}*$"
+INTEGER_TEXT = rf"^{FIELD_SPACE}*([+-]?[0-9]+)(\.[0-9]*)?{FIELD_SPACE}*\z"
 # Decimal or exponent float text; group 1 is the number without its white space.
-FLOAT_TEXT = rf"^{FIELD_SPACE}*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?){FIELD_SPACE}*$"
+FLOAT_TEXT = rf"^{FIELD_SPACE}*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?){FIELD_SPACE}*\z"
 # Hex codes of the bytes trimmed from published lines: space, tab, LF, VT, FF and CR.
 PUBLISH_SPACE_HEX = "(?:20|09|0A|0B|0C|0D)"
 
@@ -33,7 +33,7 @@ MAX_EVENT_MS = 253402300799999
 
 def trim_field(field: Column) -> Column:
     """A field without its surrounding ASCII white space."""
-    return F.regexp_replace(field, rf"^{FIELD_SPACE}+|{FIELD_SPACE}+$", "")
+    return F.regexp_replace(field, rf"^{FIELD_SPACE}+|{FIELD_SPACE}+\z", "")
 
 
 def _col(c: Column | str) -> Column:

@@ -23,20 +23,13 @@ TASK_EVENT_FIELDS = 13
 MAX_EVENT_CODE = 8
 
 
-def spread(records: DataFrame, factor: int = 2) -> DataFrame:
-    """Spread CPU-heavy row work over the cores when the input has too few splits.
+def _as_rows(records: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select ``columns`` in a step that later filters do not pass.
 
-    A large topic dump is read in many splits and is left as it is; a small
-    one (one Parquet row group, one file) would otherwise parse on a single
-    core.  Streaming frames are never repartitioned here.
+    Spark would otherwise push a filter on parsed fields below the parse and so
+    parse each line again for every field that it tests.
     """
-    if records.isStreaming:
-        return records
-    spark = records.sparkSession
-    want = spark.sparkContext.defaultParallelism * factor
-    if records.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        return records.repartition(want)
-    return records
+    return records.select(F.inline(F.array(F.struct(*columns))))
 
 
 def _line(value: str) -> Column:
@@ -57,8 +50,8 @@ def parse_events(
     milliseconds (or microseconds with ``time_unit="us"``).
     """
     keep = list(keep)
-    split = spread(records).select(*keep, split_fields(_line(value)).alias("_fields"))
-    typed = split.select(*keep, *cast_fields("_fields", table))
+    split = records.select(*keep, split_fields(_line(value)).alias("_fields"))
+    typed = _as_rows(split, *keep, *cast_fields("_fields", table))
     return typed.withColumn("time_ts", event_time("time", time_unit))
 
 
@@ -70,10 +63,11 @@ def classify_records(records: DataFrame, keep: Sequence[str] = RECORD_KEYS, valu
     ``bad_event_type`` outside the known codes.
     """
     keep = list(keep)
-    staged = spread(records).select(*keep, _line(value).alias("line")).withColumn(
+    staged = records.select(*keep, _line(value).alias("line")).withColumn(
         "_fields", split_fields("line")
     )
-    typed = staged.select(
+    typed = _as_rows(
+        staged,
         *keep,
         "line",
         F.size("_fields").alias("field_count"),

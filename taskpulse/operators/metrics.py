@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskpulse.functions.columns import doc_id, fail_rate, is_event, time_label
@@ -38,6 +38,16 @@ def drop_unkeyed(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     return events.where(cond) if cond is not None else events
 
 
+def event_counts() -> list[Column]:
+    """All events of a group, and those of each failing kind."""
+    return [
+        F.count(F.lit(1)).alias("total_events"),
+        F.count_if(is_event("FAIL")).alias("fail_count"),
+        F.count_if(is_event("EVICT")).alias("evict_count"),
+        F.count_if(is_event("KILL")).alias("kill_count"),
+    ]
+
+
 def window_counts(
     events: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
@@ -47,12 +57,7 @@ def window_counts(
 ) -> DataFrame:
     """Event, FAIL, EVICT and KILL counts per (window, keys); ``window`` is a struct."""
     win = F.window(time_col, size, slide or size)
-    return events.groupBy(win.alias("window"), *keys).agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_if(is_event("FAIL")).alias("fail_count"),
-        F.count_if(is_event("EVICT")).alias("evict_count"),
-        F.count_if(is_event("KILL")).alias("kill_count"),
-    )
+    return events.groupBy(win.alias("window"), *keys).agg(*event_counts())
 
 
 def label_metrics(counts: DataFrame, keys: Sequence[str], with_doc_id: bool = True) -> DataFrame:

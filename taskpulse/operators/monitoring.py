@@ -17,7 +17,7 @@ RECORD_OUTPUT = ["doc_id", *RECORD_COLUMNS]
 
 def start_time(label: str = "window_start"):
     """A window label read back as a UTC timestamp."""
-    return F.to_timestamp(F.col(label), "yyyy-MM-dd'T'HH:mm:ss.SSSX")
+    return F.try_to_timestamp(F.col(label), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))
 
 
 def count_metrics(current: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def validate_trace_tables(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _label_ms(label: str):
-    ts = F.to_timestamp(F.col(label), "yyyy-MM-dd'T'HH:mm:ss.SSSX")
+    ts = F.try_to_timestamp(F.col(label), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))
     return F.unix_millis(ts)
 
 

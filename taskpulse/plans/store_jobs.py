@@ -9,6 +9,7 @@ from taskpulse.operators import quality
 from taskpulse.schemas import ALL_TARGETS, BACKFILL_TARGET, LIVE_TARGET
 from taskpulse.session import scratch_path
 from taskpulse.sources.metrics_store import (
+    compact_metric_store,
     current_metrics,
     current_records,
     read_metric_store,
@@ -29,10 +30,16 @@ def live(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_metric_versions(spark: SparkSession, base: str) -> DataFrame:
-    """Apply every stored version as keyed upserts and read back each target's current records."""
+    """Apply every stored version as keyed upserts, leaving one record per ``doc_id`` in each target."""
+    return compacted_metrics(spark, base)
+
+
+def compacted_metrics(spark: SparkSession, base: str, through: int | None = None) -> DataFrame:
+    """Everything in a store of all versions after those up to batch ``through`` are merged."""
     store = scratch_path(spark, "metrics_store")
     write_metric_versions(versions(spark, base), store)
-    return current_metrics(read_metric_store(spark, store), ALL_TARGETS)
+    compact_metric_store(spark, store, through)
+    return read_metric_store(spark, store)
 
 
 def read_current_metrics(spark: SparkSession, base: str, targets=ALL_TARGETS) -> DataFrame:

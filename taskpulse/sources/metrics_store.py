@@ -1,22 +1,30 @@
 """The keyed failure-metrics store on plain Parquet files.
 
-A store is a folder laid out as ``index_name=<target>/commit=<n>/``.  Each
-row is one version of a record and carries the ``batch_id`` that wrote it.
-A commit is one write: a streaming micro-batch (commit = batch id) or one
-bulk apply of many versions.  Every write replaces exactly its own commit
-folder, so a retried write leaves the store as it was, and a record's
-current version is the one with the greatest ``batch_id`` in its target.
-Bulk applies write one folder per target, not one per batch.  Reads resolve that version with
-one aggregation keyed by ``(index_name, doc_id)``, never by sorting.
-
-Update-mode streams emit a record again each time its counts change; each
-emission lands in the batch that produced it, and ``current_metrics`` keeps
-the newest.  Filters on record values, such as ``fail_rate > 0``, belong
-after ``current_metrics`` so that stale versions cannot match.
+A store is a folder laid out as
+``index_name=<target>/commit=<name>/window_date=<day>/``.  Each row is one
+version of a record with the ``batch_id`` that wrote it; the greatest
+``batch_id`` of a ``doc_id`` in its target is current.  A commit is one write and
+has a name of its own, so writers never replace each other's rows, and a
+retried write replaces exactly itself:
+
+- a bulk write gets a new name unless the caller names it to make it retryable;
+- a streaming micro-batch is named by its checkpoint and batch number, and a
+  stream on a new checkpoint numbers its versions above those already stored.
+
+``compact_metric_store`` merges commits into a snapshot of current records.  A
+note under ``_merged`` names the commits that a snapshot stands for.  Readers
+skip those commits once the note is there and the snapshot until then, so an
+interrupted compaction changes nothing.  Merged folders are left for the owner
+of the store to delete.
+
+Filters on record values, such as ``fail_rate > 0``, belong after
+``current_metrics`` so that stale versions cannot match.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +33,10 @@ from pyspark.sql import functions as F
 from taskpulse.schemas import ALL_TARGETS, METRIC_COLUMNS, STORED_METRIC_COLUMNS
 
 RECORD_COLUMNS = [c for c in METRIC_COLUMNS if c != "doc_id"]
+STORED_SCHEMA = (
+    "index_name string, doc_id string, batch_id long, window_start string, window_end string, machine_ID long, job_ID long, "
+    "total_events long, fail_count long, evict_count long, kill_count long, total_fail_count long, fail_rate double"
+)
 
 
 def target_filter(targets: str | Sequence[str], column: str = "index_name") -> Column:
@@ -39,52 +51,128 @@ def target_filter(targets: str | Sequence[str], column: str = "index_name") -> C
     return cond
 
 
-def commit_path(store: str, index_name: str, commit: int) -> str:
-    return f"{store.rstrip('/')}/index_name={index_name}/commit={int(commit)}"
+def _entries(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder ``path``, on whatever file system it lies; none if it is missing."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not system.exists(folder):
+        return []
+    return [f.getPath().getName() for f in system.listStatus(folder) ]
+
+
+def commits(spark: SparkSession, store: str, target: str | None = None) -> list[tuple[str, str]]:
+    """``(index_name, commit)`` of every commit that readers see."""
+    store = store.rstrip("/")
+    found = []
+    for folder in _entries(spark, store):
+        name = folder.removeprefix("index_name=")
+        if name != folder and target in (None, name):
+            found += [(name, c.removeprefix("commit=")) for c in _entries(spark, f"{store}/{folder}")]
+    notes = [n for n in _entries(spark, f"{store}/_merged") if any(f.startswith("part-") for f in _entries(spark, f"{store}/_merged/{n}"))]
+    merged = set()
+    if notes:
+        merged = {tuple(r) for r in spark.read.schema("index_name string, commit string").json([f"{store}/_merged/{n}" for n in notes]).collect()}
+    return [c for c in found if c not in merged and (not c[1].startswith("snapshot-") or c[1] in notes)]
+
+
+def _write(rows: DataFrame, store: str) -> None:
+    """Write rows that carry ``index_name`` and ``commit``, replacing only earlier tries of the same commits."""
+    (
+        rows.withColumn("window_date", F.substring("window_start", 1, 10))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("index_name", "commit", "window_date")
+        .parquet(store)
+    )
 
 
-def write_metric_batch(records: DataFrame, store: str, index_name: str, batch_id: int) -> None:
-    """Write one batch of metric records as its own commit, replacing any earlier try."""
-    rows = records.select(
-        "doc_id", F.lit(int(batch_id)).cast("long").alias("batch_id"), *RECORD_COLUMNS
+def write_metric_batch(
+    records: DataFrame, store: str, index_name: str, batch_id: int, commit: str | None = None
+) -> None:
+    """Write one batch of metric records; the same ``commit`` name replaces an earlier try."""
+    _write(
+        records.select(
+            F.lit(index_name).alias("index_name"),
+            F.lit(commit or f"bulk-{uuid.uuid4().hex}").alias("commit"),
+            F.lit(int(batch_id)).cast("long").alias("batch_id"),
+            "doc_id",
+            *RECORD_COLUMNS,
+        ),
+        store,
     )
-    rows.write.mode("overwrite").parquet(commit_path(store, index_name, batch_id))
 
 
-def metric_sink(store: str, index_name: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each micro-batch into ``index_name``."""
+def metric_sink(store: str, index_name: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that upserts each micro-batch into ``index_name``.
+
+    Its commits are named ``stream-<checkpoint>-<first version>-<batch>``.
+    """
+    stream = f"stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
+    first: list[int] = []
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_metric_batch(batch, store, index_name, batch_id)
+        if not first:
+            spark = batch.sparkSession
+            known = commits(spark, store, index_name)
+            own = [int(name.split("-")[2]) for _, name in _all_commits(spark, store, index_name) if name.startswith(stream)]
+            if not own and known:
+                top = read_metric_store(spark, store, index_name).agg(F.max("batch_id")).first()[0]
+                own = [0 if top is None else top + 1]
+            first.append(own[0] if own else 0)
+        write_metric_batch(batch, store, index_name, first[0] + batch_id, f"{stream}-{first[0]}-{batch_id}")
 
     return upsert
 
 
-def write_metric_versions(versions: DataFrame, store: str, commit: int = 0) -> None:
-    """Apply many metric versions (``index_name``, ``batch_id`` and record columns) as one commit.
+def _all_commits(spark: SparkSession, store: str, target: str) -> list[tuple[str, str]]:
+    folders = _entries(spark, f"{store.rstrip('/')}/index_name={target}")
+    return [(target, f.removeprefix("commit=")) for f in folders]
+
+
+def write_metric_versions(versions: DataFrame, store: str, commit: str | None = None) -> None:
+    """Add many metric versions (``index_name``, ``batch_id`` and record columns) as one commit.
 
     Exact retries of a batch collapse to one row per (target, batch, doc_id).
-    Dynamic partition overwrite replaces only this commit's folders, so a
-    retried apply changes nothing, and applying a batch again in a later
-    commit adds only versions equal to those already held.  Rows are
-    clustered by ``doc_id`` so that each file covers a narrow key range.
+    Name the commit to make the whole write retryable.
     """
-    batches = versions.dropDuplicates(["index_name", "batch_id", "doc_id"])
-    (
-        batches.select(*STORED_METRIC_COLUMNS)
-        .withColumn("commit", F.lit(int(commit)).cast("long"))
-        .repartitionByRange("index_name", "doc_id")
-        .sortWithinPartitions("index_name", "doc_id", "batch_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("index_name", "commit")
-        .parquet(store)
-    )
+    batches = versions.dropDuplicates(["index_name", "batch_id", "doc_id"]).select(*STORED_METRIC_COLUMNS)
+    ranged = batches.repartitionByRange("index_name", "window_start", "doc_id")
+    _write(ranged.withColumn("commit", F.lit(commit or f"bulk-{uuid.uuid4().hex}")), store)
+
 
+def _read_commits(spark: SparkSession, store: str, chosen: Sequence[tuple[str, str]]) -> DataFrame:
+    """All rows of some commits, with ``index_name`` and ``commit`` from the folder names."""
+    store = store.rstrip("/")
+    if not chosen:
+        empty = spark.createDataFrame([], STORED_SCHEMA)
+        return empty.withColumn("commit", F.lit(""))
+    paths = [f"{store}/index_name={t}/commit={c}" for t, c in chosen]
+    rows = spark.read.option("basePath", store).parquet(*paths)
+    return rows.select(*STORED_METRIC_COLUMNS, F.col("commit").cast("string"))
 
-def read_metric_store(spark: SparkSession, store: str) -> DataFrame:
-    """Every stored version, with ``index_name`` from the folder names."""
-    return spark.read.option("basePath", store).parquet(store).select(*STORED_METRIC_COLUMNS)
+
+def read_metric_store(spark: SparkSession, store: str, target: str | None = None) -> DataFrame:
+    """Every version that the store holds, of one target or of all."""
+    return _read_commits(spark, store, commits(spark, store, target)).drop("commit")
+
+
+def compact_metric_store(spark: SparkSession, store: str, through: int | None = None) -> None:
+    """Merge the versions up to batch ``through`` (default: all) into one current record per ``doc_id``.
+
+    Later versions stay as they are, and so do commits written meanwhile.
+    """
+    store = store.rstrip("/")
+    seen = _read_commits(spark, store, commits(spark, store))
+    old = F.lit(True) if through is None else F.col("batch_id") <= int(through)
+    chosen = [tuple(r) for r in seen.where(old).select("index_name", "commit").distinct().collect()]
+    if not chosen:
+        return
+    name = f"snapshot-{uuid.uuid4().hex}"
+    rows = _read_commits(spark, store, chosen).drop("commit")
+    snapshot = current_metrics(rows.where(old), "*").unionByName(rows.where(~old).distinct())
+    _write(snapshot.select(*STORED_METRIC_COLUMNS).withColumn("commit", F.lit(name)), store)
+    note = spark.createDataFrame(chosen, "index_name string, commit string").coalesce(1)
+    note.write.json(f"{store}/_merged/{name}")
 
 
 def current_metrics(versions: DataFrame, targets: str | Sequence[str] = ALL_TARGETS) -> DataFrame:

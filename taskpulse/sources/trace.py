@@ -24,13 +24,14 @@ def read_trace(spark: SparkSession, table: str, path: str, parts: tuple[int, int
     value becomes NULL and integers written as ``101.0`` keep their value.
     ``source_file`` names the part file of each row; ``parts=(lo, hi)``
     keeps only part files numbered ``lo`` to ``hi``, filtering on file
-    metadata so other files are not read.  A missing path is an error.
+    metadata so other files are not read.  A table of a single part file is
+    read whole, whatever the range.  A missing path is an error.
     """
     schema = trace_schema(table)
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = spark.read.schema(text).option("header", "false").option("mode", "PERMISSIVE").csv(path)
     raw = raw.withColumn("source_file", F.col("_metadata.file_name"))
-    if parts is not None:
+    if parts is not None and len(raw.inputFiles()) > 1:
         lo, hi = parts
         raw = raw.where(part_number().between(lo, hi))
     return raw.select(*[cast_field(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields], "source_file")

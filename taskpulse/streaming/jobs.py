@@ -24,6 +24,7 @@ from taskpulse.operators.metrics import (
     WINDOW_SIZE,
     WINDOW_SLIDE,
     drop_unkeyed,
+    event_counts,
     label_metrics,
     window_counts,
 )
@@ -46,15 +47,22 @@ def streaming_failure_metrics(
     """The metric records of a record stream, for update-mode output.
 
     Unkeyed rows are dropped before the watermark, so they cannot move it.
-    With ``dedup_lines`` a line equal byte for byte to an earlier one is not
-    counted while the earlier one is within the watermark.
+    With ``dedup_lines`` a line counts once in each window, however often it is
+    sent.  Lines are then compared per window and lateness is judged by window
+    end, so a late line that repeats nothing still counts in its open windows.
     """
     keys = list(keys)
     typed = parse_events(records, keep=["value"] if dedup_lines else [])
-    kept = drop_unkeyed(typed, ["time_ts", *keys]).withWatermark("time_ts", watermark)
-    if dedup_lines:
-        kept = kept.dropDuplicatesWithinWatermark(["value"])
-    return label_metrics(window_counts(kept, keys, size, slide), keys)
+    kept = drop_unkeyed(typed, ["time_ts", *keys])
+    if not dedup_lines:
+        return label_metrics(window_counts(kept.withWatermark("time_ts", watermark), keys, size, slide), keys)
+    # The last window of an event ends up to one window size after it.
+    placed = kept.select("value", "event_type", *keys, F.window("time_ts", size, slide).alias("window"))
+    ended = placed.select("value", "event_type", *keys, F.col("window.end").alias("window_end"))
+    once = ended.withWatermark("window_end", f"{watermark} {size}").dropDuplicates(["value", "window_end"])
+    counts = once.groupBy("window_end", *keys).agg(*event_counts())
+    window = F.struct((F.col("window_end") - F.expr(f"INTERVAL {size}")).alias("start"), F.col("window_end").alias("end"))
+    return label_metrics(counts.withColumn("window", window), keys)
 
 
 def _start(writer, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
@@ -76,7 +84,7 @@ def start_failure_metrics(
 ) -> StreamingQuery:
     """Start the metrics job: parse, key filter, watermark, sliding counts, upsert by doc_id."""
     metrics = streaming_failure_metrics(records, dedup_lines=dedup_lines, **window_args)
-    writer = metrics.writeStream.outputMode("update").foreachBatch(metric_sink(store, index_name))
+    writer = metrics.writeStream.outputMode("update").foreachBatch(metric_sink(store, index_name, checkpoint))
     return _start(writer, checkpoint, trigger, name)
 
 

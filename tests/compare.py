@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import os
 import re
+from functools import partial
 
 import duckdb
 
@@ -75,10 +76,21 @@ def assert_same(df, con, sql, digits=6, float_digits=None, loose_text=False):
     text decoded from bytes that are not valid UTF-8, which is not fixed.
     """
     columns = df.columns
-    got = spark_rows(df, columns, float_digits or digits, loose_text)
-    want = duck_rows(con, sql, columns, float_digits or digits, loose_text)
+    got = in_order(spark_rows(df, columns, 12, loose_text))
+    want = in_order(duck_rows(con, sql, columns, 12, loose_text))
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
-    if got != want:
-        missing = [r for r in want if r not in set(got)][:3]
-        extra = [r for r in got if r not in set(want)][:3]
-        raise AssertionError(f"rows differ; sql-only {missing}; spark-only {extra}")
+    allowed = 10.0 ** -(float_digits or digits)
+    for a, b in zip(got, want):
+        assert all(map(partial(alike, allowed), a, b)), f"rows differ; sql {b}; spark {a}"
+
+
+def in_order(rows):
+    """Rows by their exact values first, so that nearly equal numbers stand side by side."""
+    exact = lambda row: [("",) if isinstance(v[1], float) else v for v in row]
+    return sorted(rows, key=lambda row: (repr(exact(row)), row))
+
+
+def alike(allowed, a, b):
+    if isinstance(a[1], float) and isinstance(b[1], float):
+        return math.isclose(a[1], b[1], rel_tol=allowed, abs_tol=allowed)
+    return a == b

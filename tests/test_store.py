@@ -6,7 +6,10 @@ import uuid
 from pyspark.sql import functions as F
 
 from taskpulse.sources.metrics_store import (
+    commits,
+    compact_metric_store,
     current_metrics,
+    metric_sink,
     read_metric_store,
     write_metric_batch,
     write_metric_versions,
@@ -30,9 +33,9 @@ def test_apply_is_idempotent_and_grouping_free(spark, data_dir):
     write_metric_versions(docs, once)
     assert snapshot(current_metrics(read_metric_store(spark, once))) == first
     split = fresh(spark, "store")
-    write_metric_versions(docs.where(F.col("batch_id") % 2 == 0), split, commit=1)
-    write_metric_versions(docs.where(F.col("batch_id") % 2 == 1), split, commit=2)
-    write_metric_versions(docs.where(F.col("batch_id") < 5), split, commit=3)
+    write_metric_versions(docs.where(F.col("batch_id") % 2 == 0), split, commit="even")
+    write_metric_versions(docs.where(F.col("batch_id") % 2 == 1), split, commit="odd")
+    write_metric_versions(docs.where(F.col("batch_id") < 5), split, commit="again")
     assert snapshot(current_metrics(read_metric_store(spark, split))) == first
     assert len(first) == current_metrics(docs).count()
 
@@ -44,6 +47,63 @@ def test_batch_retry_overwrites(spark):
         "window_start string, window_end string, machine_ID long, job_ID long, total_events long, fail_count long, "
         "evict_count long, kill_count long, total_fail_count long, fail_rate double, doc_id string",
     )
-    write_metric_batch(rec, store, "t", 4)
-    write_metric_batch(rec, store, "t", 4)
+    write_metric_batch(rec, store, "t", 4, commit="fourth")
+    write_metric_batch(rec, store, "t", 4, commit="fourth")
     assert read_metric_store(spark, store).count() == 1
+
+
+def record(spark, doc_id, total):
+    row = ("2024-01-01T00:00:00.000Z", "2024-01-01T00:02:00.000Z", 1, 2, total, 1, 0, 0, 1, 1 / total, doc_id)
+    return spark.createDataFrame(
+        [row],
+        "window_start string, window_end string, machine_ID long, job_ID long, total_events long, fail_count long, "
+        "evict_count long, kill_count long, total_fail_count long, fail_rate double, doc_id string",
+    )
+
+
+def totals(spark, store):
+    return {r.doc_id: r.total_events for r in current_metrics(read_metric_store(spark, store), "*").collect()}
+
+
+def test_disjoint_bulk_writes_keep_all_records(spark, data_dir):
+    docs = read_table(spark, data_dir, "metric_docs")
+    store = fresh(spark, "store")
+    for half in (0, 1):
+        write_metric_versions(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == half), store)
+    assert snapshot(current_metrics(read_metric_store(spark, store))) == snapshot(current_metrics(docs))
+
+
+def test_streams_and_bulk_writes_share_a_target(spark):
+    store = fresh(spark, "store")
+    write_metric_batch(record(spark, "bulk", 3), store, "t", 0)
+    first = metric_sink(store, "t", "/checkpoints/a")
+    first(record(spark, "a", 4), 0)
+    first(record(spark, "a", 5), 1)
+    write_metric_batch(record(spark, "bulk2", 7), store, "t", 0)
+    metric_sink(store, "t", "/checkpoints/a")(record(spark, "a", 5), 1)  # a retry after a restart
+    assert totals(spark, store) == {"bulk": 3, "a": 5, "bulk2": 7}
+    metric_sink(store, "t", "/checkpoints/b")(record(spark, "a", 9), 0)  # a new checkpoint on the old store
+    assert totals(spark, store) == {"bulk": 3, "a": 9, "bulk2": 7}
+
+
+def test_compaction_keeps_current_records(spark, data_dir):
+    docs = read_table(spark, data_dir, "metric_docs")
+    store = fresh(spark, "store")
+    write_metric_versions(docs, store)
+    before = snapshot(current_metrics(read_metric_store(spark, store)))
+    middle = docs.agg(F.median("batch_id")).first()[0]
+    compact_metric_store(spark, store, int(middle))
+    partly = snapshot(read_metric_store(spark, store))
+    expected = snapshot(current_metrics(docs.where(F.col("batch_id") <= int(middle))).union(docs.where(F.col("batch_id") > int(middle)).select("index_name", "doc_id", "batch_id", *[c for c in read_metric_store(spark, store).columns[3:]]).distinct()))
+    assert partly == expected
+    compact_metric_store(spark, store, int(middle))
+    assert snapshot(read_metric_store(spark, store)) == partly
+    compact_metric_store(spark, store)
+    assert snapshot(read_metric_store(spark, store)) == before
+
+
+def test_unfinished_compaction_changes_nothing(spark):
+    store = fresh(spark, "store")
+    write_metric_batch(record(spark, "a", 4), store, "t", 0)
+    write_metric_batch(record(spark, "a", 4), store, "t", 0, commit="snapshot-without-note")
+    assert len(commits(spark, store)) == 1 and read_metric_store(spark, store).count() == 1
