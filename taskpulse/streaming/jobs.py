@@ -10,12 +10,11 @@ batch with its window state restored.
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 from taskpulse.operators.events import RECORD_KEYS, classify_records, parse_events
 from taskpulse.operators.metrics import (
@@ -128,51 +127,33 @@ def start_publishing(
     """Start publishing log lines as unkeyed messages, counting the messages sent.
 
     ``sink`` is a ``foreachBatch`` function such as ``kafka_sink`` or
-    ``table_sink``.  The running count is the observed metric ``ingest``.
+    ``table_sink``.  The count is the observed metric ``ingest``; see
+    ``batch_progress`` for its running total.
     """
     messages = lines_to_messages(lines).observe("ingest", F.count(F.lit(1)).alias("messages"))
     writer = messages.writeStream.foreachBatch(sink)
     return _start(writer, checkpoint, trigger, name)
 
 
-class ProgressLog(StreamingQueryListener):
-    """Collects per-batch progress of the streaming queries of a session."""
-
-    def __init__(self) -> None:
-        self.rows: list[dict] = []
-        self._lock = threading.Lock()
-
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        p = event.progress
-        dropped = sum(int(s.numRowsDroppedByWatermark) for s in p.stateOperators)
-        ingest = p.observedMetrics.get("ingest") if p.observedMetrics else None
-        with self._lock:
-            self.rows.append(
-                {
-                    "query": p.name,
-                    "batch_id": int(p.batchId),
-                    "input_rows": int(p.numInputRows),
-                    "rows_dropped_by_watermark": dropped,
-                    "watermark": (p.eventTime or {}).get("watermark"),
-                    "messages": int(ingest["messages"]) if ingest is not None else None,
-                }
-            )
-
-    def onQueryIdle(self, event) -> None:
-        pass
-
-    def onQueryTerminated(self, event) -> None:
-        pass
-
-    def frame(self, spark: SparkSession, query: str | None = None) -> DataFrame:
-        """The collected progress as a frame, one row per micro-batch."""
-        with self._lock:
-            rows = [r for r in self.rows if query is None or r["query"] == query]
-        schema = (
-            "query string, batch_id long, input_rows long, rows_dropped_by_watermark long, "
-            "watermark string, messages long"
+def batch_progress(query: StreamingQuery) -> list[dict]:
+    """What a query reports of its latest micro-batches, oldest first.
+
+    Spark keeps the last ``spark.sql.streaming.numRecentProgressUpdates`` reports
+    (100 by default).  ``messages_so_far`` adds up the messages that a publishing
+    job sent in these batches; it is null for other jobs.
+    """
+    rows, total = [], None
+    for p in query.recentProgress:
+        ingest = (p.observedMetrics or {}).get("ingest")
+        if ingest is not None:
+            total = (total or 0) + int(ingest["messages"])
+        rows.append(
+            {
+                "batch_id": int(p.batchId),
+                "input_rows": int(p.numInputRows),
+                "rows_dropped_by_watermark": sum(int(s.numRowsDroppedByWatermark) for s in p.stateOperators),
+                "watermark": (p.eventTime or {}).get("watermark"),
+                "messages_so_far": total,
+            }
         )
-        return spark.createDataFrame(rows, schema)
+    return rows
