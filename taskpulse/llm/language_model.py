@@ -2,9 +2,8 @@
 
 Documents are dealt into slices by a hash of their id.  Each slice counts its
 n-grams, and the counts are dealt by n-gram hash into tables that add them up.
-A table answers each slice for the n-grams that occur outside it too, so the
-many n-grams of one slice alone travel once.  Frequent n-grams come once from
-each slice and make no task larger than others.
+A table answers each slice with the whole counts of its n-grams.  A frequent
+n-gram comes once from each slice and makes no task larger than others.
 
 A document's own n-grams are taken out of the counts before it is scored;
 otherwise every text would know itself.
@@ -21,7 +20,6 @@ from taskpulse.llm.shingles import mix, slices, text_bytes, word_hashes
 
 SLICE_BYTES = 8 << 20
 BACKOFF = 0.4
-_LOW = np.uint64((1 << 48) - 1)
 _PLACES = np.random.default_rng(11).integers(1, 1 << 63, 16, dtype=np.uint64) | np.uint64(1)
 #: The n-gram of no words, whose count is the number of words.
 _EMPTY = np.zeros(1, np.uint64)
@@ -67,6 +65,15 @@ def _unpacked(data: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """All lowest bytes first, then the next: mostly small numbers then compress to little."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
 def _slice_counts(order: int, buckets: int):
     def work(key: tuple, docs: pa.Table) -> pa.Table:
         words, starts = _words(docs.column("text").combine_chunks())
@@ -79,31 +86,22 @@ def _slice_counts(order: int, buckets: int):
             "bucket": pa.array(names.astype(np.int64)),
             "slice": pa.array([key[0].as_py()] * len(names), pa.int64()),
             "grams": pa.array([_packed(grams[a:b]) for a, b in pieces], pa.binary()),
-            "counts": pa.array([counts[a:b].astype("<u4").tobytes() for a, b in pieces], pa.binary()),
+            "counts": pa.array([_planes(counts[a:b]) for a, b in pieces], pa.binary()),
         })
 
     return work
 
 
-def _shared_counts(key: tuple, parts: pa.Table) -> pa.Table:
-    """For each slice, the n-grams of the bucket that other slices have too, with their whole counts."""
+def _whole_counts(key: tuple, parts: pa.Table) -> pa.Table:
+    """For each slice, the whole counts of its n-grams in the bucket, in the order it sent them."""
     grams = [_unpacked(g) for g in parts.column("grams").to_pylist()]
-    counts = [np.frombuffer(c, "<u4").astype(np.int64) for c in parts.column("counts").to_pylist()]
+    counts = [_numbers(c) for c in parts.column("counts").to_pylist()]
     names, where = np.unique(np.concatenate(grams), return_inverse=True)
     totals = np.zeros(len(names), np.int64)
     np.add.at(totals, where, np.concatenate(counts))
-    found, at = [], 0
-    for own, count in zip(grams, counts):
-        total = totals[where[at : at + len(own)]]
-        more = total > count
-        found.append((_packed(own[more]), total[more].astype("<i8").tobytes()))
-        at += len(own)
-    return pa.table({
-        "slice": parts.column("slice"),
-        "bucket": parts.column("bucket"),
-        "grams": pa.array([g for g, _ in found], pa.binary()),
-        "totals": pa.array([t for _, t in found], pa.binary()),
-    })
+    bounds = np.cumsum([0, *map(len, grams)]).tolist()
+    found = [_planes(totals[where[a:b]]) for a, b in zip(bounds, bounds[1:])]
+    return pa.table({"slice": parts.column("slice"), "bucket": parts.column("bucket"), "totals": pa.array(found, pa.binary())})
 
 
 def _scored(order: int, buckets: int):
@@ -113,11 +111,9 @@ def _scored(order: int, buckets: int):
         names, where, totals = np.unique(np.concatenate([_EMPTY, *(g for _, g in grams)]), return_inverse=True, return_counts=True)
         totals[0] = len(words)
         buckets_of = (((names >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
-        for bucket, known, total in zip(*(shared.column(c).to_pylist() for c in ("bucket", "grams", "totals"))):
+        for bucket, total in zip(shared.column("bucket").to_pylist(), shared.column("totals").to_pylist()):
             first, last = np.searchsorted(buckets_of, [bucket, bucket + 1])
-            low = names[first:last] & _LOW
-            at = np.argsort(low)
-            totals[first + at[np.searchsorted(low, _unpacked(known), sorter=at)]] = np.frombuffer(total, "<i8")
+            totals[first:last] = _numbers(total)
         document = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
         length = np.diff(starts)
         # Counts of each n-gram in the other documents, at the position where it ends.
@@ -133,7 +129,9 @@ def _scored(order: int, buckets: int):
             context = others[0] if n == 1 else np.concatenate(([0], others[n - 1][:-1]))
             seen = others[n] > 0
             ratio = np.log(np.maximum(others[n], 1) / np.maximum(np.maximum(context, others[n]), 1))
-            score = np.where(seen, ratio, score + (np.log(BACKOFF) if n > 1 else 0.0))
+            tried = np.zeros(len(words))
+            tried[grams[n - 1][0]] = np.log(BACKOFF) if n > 1 else 0.0
+            score = np.where(seen, ratio, score + tried)
         sums = np.bincount(document, score, len(length)) if len(words) else np.zeros(len(length))
         mean = sums / np.maximum(length, 1)
         return pa.table({
@@ -161,7 +159,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sliced = texts.select(F.pmod(F.xxhash64("id"), F.lit(count)).alias("slice"), F.col("id").cast("long").alias("id"), "text")
     by_slice = sliced.groupBy("slice")
     counted = by_slice.applyInArrow(_slice_counts(order, count), "bucket long, slice long, grams binary, counts binary")
-    shared = counted.groupBy("bucket").applyInArrow(_shared_counts, "slice long, bucket long, grams binary, totals binary")
+    shared = counted.groupBy("bucket").applyInArrow(_whole_counts, "slice long, bucket long, totals binary")
     schema = "id long, n_words long, log_score double, mean_log_score double"
     scored = by_slice.cogroup(shared.groupBy("slice")).applyInArrow(_scored(order, count), schema)
     return scored.withColumnRenamed("id", id_col)
