@@ -25,11 +25,12 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def resolve_revisits(captures: DataFrame, least_bytes: int = 0) -> DataFrame:
+def resolve_revisits(captures: DataFrame, least_bytes: int = 0, partitions: int = 1) -> DataFrame:
     """Add ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to`` to ``captures (id, url, payload)``.
 
     Of captures with equal payloads of at least ``least_bytes``, the one with the
-    smallest id is the response and the others revisit it.
+    smallest id is the response and the others revisit it.  Payloads are dealt
+    once, by id, to ``partitions`` parts.
     """
     headed = captures.withColumn("payload_bytes", F.octet_length("payload").cast("long")).withColumn(
         "payload_digest", base32_sha1(F.col("payload"))
@@ -40,7 +41,7 @@ def resolve_revisits(captures: DataFrame, least_bytes: int = 0) -> DataFrame:
     )
     revisits = headers.join(shared.where("captures > 1"), "payload_digest").where("id > refers_to AND payload_bytes >= " + str(least_bytes))
     found = revisits.select("id", "refers_to").distinct()
-    return headed.join(found, "id", "left").withColumn(
+    return headed.repartition(partitions, "id").join(found, "id", "left").withColumn(
         "record_type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit")
     )
 
@@ -87,9 +88,8 @@ def write_archives(
         F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload"),
     )
     size = named.agg(F.sum(F.octet_length("payload") + F.lit(600))).first()[0] or 0
-    records = resolve_revisits(named, least_bytes).select(_record(written_at).alias("value"))
-    files = records.repartition(max(1, -(-size // FILE_BYTES)))
-    files.write.option("lineSep", END).option("compression", "gzip").text(path)
+    resolved = resolve_revisits(named, least_bytes, max(1, -(-size // FILE_BYTES)))
+    resolved.select(_record(written_at).alias("value")).write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
