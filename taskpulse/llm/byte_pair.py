@@ -36,7 +36,7 @@ _LATIN = r"a-zA-ZªµºÀ-ÖØ-öø-ɏ"
 LATIN_WORDS = re.compile(rf" ?[{_LATIN}]+|'(?:[stmd]|re|ve|ll)| ?(?:[0-9]+|[^\s0-9{_LATIN}]+)|\s+(?!\S)|\s+")
 BEYOND_LATIN = re.compile("[^\t-\r -~\xa0-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ]")
 SLICE_CHARS = 1 << 20
-KNOWN_WORDS = KNOWN_PAIRS = 1 << 20
+KNOWN_WORDS = KNOWN_PAIRS = 1 << 18
 LONG_WORD = 64
 NEVER = 1 << 40
 
