@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskpulse.operators.events import ARRIVAL_ORDER
+from taskpulse.operators.metrics import DEFAULT_KEYS, event_counts, label_metrics
 from taskpulse.operators.ordered import ordered_buckets, with_running
 
 SLIDE_MS = 30_000
@@ -46,3 +47,25 @@ def late_event_census(
         dropped.cast("int").alias("windows_dropped"),
     )
     return out.where(F.col("windows_dropped") >= 1)
+
+
+def late_window_metrics(
+    kept: DataFrame,
+    size_ms: int = SIZE_MS,
+    slide_ms: int = SLIDE_MS,
+    watermark_ms: int = WATERMARK_MS,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Whole metric records of the windows that lost late events, with ``late_events`` of each.
+
+    Takes the same events as ``late_event_census``, with their ``event_type``.
+    Events on time and late ones are counted together in one aggregation.
+    """
+    rows = kept.select(*ARRIVAL_ORDER, "time", "time_ts", "event_type", *DEFAULT_KEYS)
+    t = ordered_buckets(rows, ARRIVAL_ORDER, buckets)
+    t = with_running(t, ARRIVAL_ORDER, F.col("time"), "_m", how="max", inclusive=False)
+    window = F.window("time_ts", f"{size_ms} milliseconds", f"{slide_ms} milliseconds")
+    placed = t.select("event_type", *DEFAULT_KEYS, "_m", window.alias("window"))
+    late = F.unix_millis("window.end") <= F.col("_m") - F.lit(watermark_ms)
+    counts = placed.groupBy("window", *DEFAULT_KEYS).agg(*event_counts(), F.count_if(late).alias("late_events"))
+    return label_metrics(counts.where("late_events > 0"), DEFAULT_KEYS, extra=["late_events"])

@@ -226,3 +226,24 @@ def machine_failure_ranking(task_events: DataFrame, limit: int = 20) -> DataFram
         "events",
         (F.col("failures") / F.col("events")).alias("fail_share"),
     )
+
+
+def machine_excess_failures(task_events: DataFrame) -> DataFrame:
+    """Per machine: failures of the attempts that ended on it, beside those its mix of jobs explains.
+
+    A job's failure rate is taken over all machines; ``expected_failures`` adds it
+    up over a machine's endings.  Endings are counted per (machine, job) first, so
+    a very large job sends at most one row per machine to the join.
+    """
+    ended = task_events.where(F.col("machine_ID").isNotNull() & F.col("event_type").isin(*ENDING_CODES))
+    counts = distinct_by_task(ended).groupBy("machine_ID", "job_ID").agg(
+        F.count(F.lit(1)).alias("endings"), F.count_if(F.col("event_type").isin(*FAILURE_CODES)).alias("failures")
+    )
+    rates = counts.groupBy("job_ID").agg((F.sum("failures") / F.sum("endings")).alias("rate"))
+    machines = counts.join(rates, "job_ID").groupBy("machine_ID").agg(
+        F.sum("endings").alias("endings"),
+        F.count(F.lit(1)).alias("jobs"),
+        F.sum("failures").alias("failures"),
+        F.sum(F.col("endings") * F.col("rate")).alias("expected_failures"),
+    )
+    return machines.withColumn("failure_ratio", F.try_divide("failures", "expected_failures"))

@@ -60,13 +60,16 @@ def window_counts(
     return events.groupBy(win.alias("window"), *keys).agg(*event_counts())
 
 
-def label_metrics(counts: DataFrame, keys: Sequence[str], with_doc_id: bool = True) -> DataFrame:
-    """Flatten the window to UTC labels and add the failure total, rate and key."""
+def label_metrics(
+    counts: DataFrame, keys: Sequence[str], with_doc_id: bool = True, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Flatten the window to UTC labels and add the failure total, rate and key; ``extra`` columns stay."""
     out = counts.select(
         time_label(F.col("window.start")).alias("window_start"),
         time_label(F.col("window.end")).alias("window_end"),
         *keys,
         *COUNT_COLUMNS,
+        *extra,
     )
     out = out.withColumn(
         "total_fail_count", F.col("fail_count") + F.col("evict_count") + F.col("kill_count")

@@ -21,8 +21,10 @@ ORACLE_SQL: dict[str, str] = {
     "dedup_topic_messages": q.DEDUP_TOPIC_MESSAGES_SQL,
     "dedup_failure_metrics": q.DEDUP_FAILURE_METRICS_SQL,
     "late_event_census": q.LATE_EVENT_CENSUS_SQL,
+    "repair_late_windows": q.REPAIR_LATE_WINDOWS_SQL,
     "heavy_failing_jobs": q.HEAVY_FAILING_JOBS_SQL,
     "upsert_metric_versions": s.UPSERT_METRIC_VERSIONS_SQL,
+    "compact_metric_store": s.COMPACT_OLDER_VERSIONS_SQL,
     "read_current_metrics": s.READ_CURRENT_METRICS_SQL,
     "count_metrics": s.COUNT_METRICS_SQL,
     "machine_summary": s.MACHINE_SUMMARY_SQL,
@@ -51,6 +53,8 @@ ORACLE_SQL: dict[str, str] = {
     "eviction_by_priority": t.EVICTION_BY_PRIORITY_SQL,
     "logical_job_history": t.LOGICAL_JOB_HISTORY_SQL,
     "machine_failure_ranking": t.MACHINE_FAILURE_RANKING_SQL,
+    "machine_excess_failures": t.MACHINE_EXCESS_FAILURES_SQL,
+    "replay_trace_to_metrics": t.REPLAY_TRACE_TO_METRICS_SQL,
     "failure_burst_sessions": t.FAILURE_BURST_SESSIONS_SQL,
     "concurrent_running_tasks": t.CONCURRENT_RUNNING_TASKS_SQL,
     "machine_usage_series": t.MACHINE_USAGE_SERIES_SQL,

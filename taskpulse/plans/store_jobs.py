@@ -15,10 +15,13 @@ from taskpulse.sources.metrics_store import (
     read_metric_store,
     write_metric_versions,
 )
+from taskpulse.sources.search_index import bulk_bodies, bulk_documents
 from taskpulse.sources.tables import read_table
 
 # Stand-in for "now" in repeatable recency reports.
 DEFAULT_AS_OF = "2026-05-04T03:00:00Z"
+# Last batch of the routine snapshot; newer batches may still be rewritten often.
+SNAPSHOT_THROUGH = 5_400
 
 
 def versions(spark: SparkSession, base: str) -> DataFrame:
@@ -42,6 +45,23 @@ def compacted_metrics(spark: SparkSession, base: str, through: int | None = None
     return read_metric_store(spark, store)
 
 
+def compact_older_versions(spark: SparkSession, base: str, through: int = SNAPSHOT_THROUGH) -> DataFrame:
+    """The store after its batches up to ``through`` are merged; later versions stay beside the snapshot."""
+    return compacted_metrics(spark, base, through)
+
+
+def bulk_index_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Current records of all targets as documents of bulk requests to a search index.
+
+    The request bodies are written beside the result, ready to be posted.
+    """
+    path = scratch_path(spark, "bulk_documents")
+    bulk_documents(read_current_metrics(spark, base)).write.parquet(path)
+    documents = spark.read.parquet(path)
+    bulk_bodies(documents).write.parquet(scratch_path(spark, "bulk_bodies"))
+    return documents
+
+
 def read_current_metrics(spark: SparkSession, base: str, targets=ALL_TARGETS) -> DataFrame:
     return current_metrics(versions(spark, base), targets)
 

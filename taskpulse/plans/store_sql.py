@@ -129,3 +129,6 @@ SELECT doc_id, machine_ID, job_ID, window_start, fail_rate, machine_mean, machin
        (fail_rate - machine_mean) / machine_sd AS z
 FROM cur JOIN s USING (machine_ID)
 WHERE machine_sd > 0 AND fail_rate > machine_mean + 3 * machine_sd"""
+
+COMPACT_OLDER_VERSIONS_SQL = """SELECT * FROM (SELECT DISTINCT * FROM metric_docs)
+QUALIFY batch_id > 5400 OR row_number() OVER (PARTITION BY index_name, doc_id, batch_id > 5400 ORDER BY batch_id DESC) = 1"""

@@ -168,3 +168,13 @@ HEAVY_FAILING_JOBS_SQL = f"""WITH {typed_events_cte()}
 SELECT job_ID, count(*) AS failures FROM typed
 WHERE job_ID IS NOT NULL AND event_type IN (2, 3, 5)
 GROUP BY job_ID ORDER BY failures DESC, job_ID LIMIT 10"""
+
+REPAIR_LATE_WINDOWS_SQL = f"""WITH metrics AS ({BACKFILL_FAILURE_METRICS_SQL}),
+census AS ({LATE_EVENT_CENSUS_SQL}),
+late AS (
+  SELECT strftime(make_timestamp(s * 1000), '%Y-%m-%dT%H:%M:%S.%gZ') || '_' || machine_ID || '_' || job_ID AS doc_id,
+         count(*) AS late_events
+  FROM (SELECT *, (CAST(floor(epoch_ms(time_ts) / 30000) AS BIGINT) - 3 + i) * 30000 AS s FROM census, range(4) o(i) WHERE i < windows_dropped)
+  GROUP BY ALL
+)
+SELECT metrics.*, late_events FROM metrics JOIN late USING (doc_id)"""

@@ -92,6 +92,10 @@ def user_failure_summary(spark, base):
     return lc.user_failure_summary(task_events(spark, base))
 
 
+def machine_excess_failures(spark, base):
+    return lc.machine_excess_failures(task_events(spark, base))
+
+
 def eviction_by_priority(spark, base):
     return lc.eviction_by_priority(task_events(spark, base))
 

@@ -273,3 +273,22 @@ JOB_EVENT_SERIES_SQL = f"""SELECT CAST(floor(time / 300000000) AS BIGINT) * 3000
        count(*) FILTER (event_type = 5) AS killed, count(*) FILTER (event_type = 2) AS evicted,
        count(*) FILTER (event_type = 6) AS lost, count(*) AS all_events
 FROM job_events WHERE time NOT IN (0, {_MAX}) GROUP BY 1"""
+
+MACHINE_EXCESS_FAILURES_SQL = """WITH ended AS (
+  SELECT DISTINCT * FROM task_events WHERE machine_ID IS NOT NULL AND event_type BETWEEN 2 AND 6
+),
+rated AS (
+  SELECT machine_ID, job_ID, CAST(event_type IN (2, 3, 5) AS INTEGER) AS failed,
+         avg(CAST(event_type IN (2, 3, 5) AS INTEGER)) OVER (PARTITION BY job_ID) AS rate
+  FROM ended
+)
+SELECT machine_ID, count(*) AS endings, count(DISTINCT job_ID) AS jobs, CAST(sum(failed) AS BIGINT) AS failures,
+       sum(rate) AS expected_failures, CASE WHEN sum(rate) > 0 THEN sum(failed) / sum(rate) END AS failure_ratio
+FROM rated GROUP BY machine_ID"""
+
+REPLAY_TRACE_TO_METRICS_SQL = """SELECT machine_ID, job_ID, 4 * count(*) AS total_events,
+       4 * count(*) FILTER (event_type = 3) AS fail_count, 4 * count(*) FILTER (event_type = 2) AS evict_count,
+       4 * count(*) FILTER (event_type = 5) AS kill_count,
+       4 * count(*) FILTER (event_type IN (2, 3, 5)) AS total_fail_count,
+       count(*) FILTER (event_type IN (2, 3, 5)) / count(*) AS fail_rate
+FROM task_events WHERE machine_ID IS NOT NULL GROUP BY machine_ID, job_ID"""

@@ -124,6 +124,20 @@ def metric_sink(store: str, index_name: str, checkpoint: str) -> Callable[[DataF
     return upsert
 
 
+def upsert_corrections(records: DataFrame, store: str, index_name: str, commit: str) -> None:
+    """Put corrected records above every version that ``index_name`` holds, under a ``commit`` name of their own.
+
+    A repeated run replaces the commit and keeps its version number.  Correct only
+    windows that the stream has closed, since its later versions may rank lower.
+    """
+    spark = records.sparkSession
+    stored = _read_commits(spark, store, commits(spark, store, index_name))
+    own = F.col("commit") == commit
+    found = stored.agg(F.max(F.when(own, F.col("batch_id"))).alias("own"), F.max("batch_id").alias("top")).first()
+    batch = found["own"] if found["own"] is not None else 0 if found["top"] is None else found["top"] + 1
+    write_metric_batch(records, store, index_name, batch, commit)
+
+
 def _all_commits(spark: SparkSession, store: str, target: str) -> list[tuple[str, str]]:
     folders = _entries(spark, f"{store.rstrip('/')}/index_name={target}")
     return [(target, f.removeprefix("commit=")) for f in folders]

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +27,7 @@ from taskpulse.operators.metrics import (
     label_metrics,
     window_counts,
 )
+from taskpulse.operators.ordered import ordered_buckets, with_running
 from taskpulse.schemas import LIVE_TARGET, column_names
 from taskpulse.sources.logs import lines_to_messages
 from taskpulse.sources.metrics_store import metric_sink
@@ -135,6 +136,38 @@ def start_publishing(
     return _start(writer, checkpoint, trigger, name)
 
 
+def start_ingest_count(
+    records: DataFrame,
+    counts: str,
+    checkpoint: str,
+    period: str = "5 seconds",
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Start counting the messages of a topic per period of arrival, however late they come.
+
+    Each micro-batch writes the new counts of the periods it touched under
+    ``counts``; ``ingest_totals`` reads them.  ``batch_progress`` gives the running
+    total while the job runs.  State holds one count per period.
+    """
+    seen = records.observe("ingest", F.count(F.lit(1)).alias("messages"))
+    per = seen.groupBy(F.window("msg_ts", period).alias("w")).agg(F.count(F.lit(1)).alias("messages"))
+    changed = per.select(F.col("w.start").alias("period_start"), "messages")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{counts.rstrip('/')}/batch_id={int(batch_id)}")
+
+    return _start(changed.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger, name)
+
+
+def ingest_totals(spark: SparkSession, counts: str) -> DataFrame:
+    """``(period_start, messages, total_messages)`` from the counts that ``start_ingest_count`` wrote."""
+    latest = spark.read.parquet(counts).groupBy("period_start").agg(F.max("messages").alias("messages"))
+    periods = ordered_buckets(latest, ["period_start"])
+    totals = with_running(periods, ["period_start"], F.col("messages"), "total_messages")
+    return totals.select("period_start", "messages", "total_messages")
+
+
 def batch_progress(query: StreamingQuery) -> list[dict]:
     """What a query reports of its latest micro-batches, oldest first.
 

@@ -3,7 +3,7 @@
 import pytest
 
 from taskpulse.oracle import ORACLE_SQL
-from taskpulse.plans import store_jobs, topic_jobs, trace_jobs
+from taskpulse.plans import replay_jobs, store_jobs, topic_jobs, trace_jobs
 from tests.compare import assert_same, duck
 
 JOBS = {
@@ -11,8 +11,10 @@ JOBS = {
         "parse_task_events", "quarantine_malformed_events", "backfill_failure_metrics",
         "failure_metrics_tumbling", "failure_metrics_by_machine", "failure_metrics_by_job",
         "failure_metrics_by_user", "failure_metrics_by_priority", "dedup_topic_messages",
-        "dedup_failure_metrics", "heavy_failing_jobs"]},
+        "dedup_failure_metrics", "heavy_failing_jobs", "repair_late_windows"]},
     "late_event_census": topic_jobs.late_events,
+    "replay_trace_to_metrics": replay_jobs.replay_trace_to_metrics,
+    "compact_metric_store": store_jobs.compact_older_versions,
     **{n: getattr(store_jobs, n) for n in [
         "upsert_metric_versions", "read_current_metrics", "count_metrics", "machine_summary",
         "top_machines", "recent_failures", "worst_windows", "browse_metrics", "fail_rate_series",
@@ -22,7 +24,7 @@ JOBS = {
         "read_trace_parts", "validate_trace_tables", "trace_event_gaps", "trace_failure_metrics",
         "task_final_state", "task_scheduling_delay", "scheduling_delay_summary", "task_attempt_runtimes",
         "job_outcome_summary", "user_failure_summary", "eviction_by_priority", "logical_job_history",
-        "machine_failure_ranking", "failure_burst_sessions", "concurrent_running_tasks",
+        "machine_failure_ranking", "machine_excess_failures", "failure_burst_sessions", "concurrent_running_tasks",
         "machine_usage_series", "machine_utilization", "memory_over_request", "job_resource_usage",
         "usage_by_outcome", "machine_cpi_profile", "machine_state_current", "machine_attributes_current",
         "machine_downtime", "failures_by_platform", "schedule_capacity_as_of", "evictions_by_attribute",
