@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taskpulse.functions.parsing import cast_field
-from taskpulse.schemas import trace_schema
+from taskpulse.schemas import TRACE_TABLES, column_names, trace_schema
 
 PART_NUMBER = r"part-([0-9]+)-of-[0-9]+"
 
@@ -29,12 +29,30 @@ def read_trace(spark: SparkSession, table: str, path: str, parts: tuple[int, int
     """
     schema = trace_schema(table)
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.schema(text).option("header", "false").option("mode", "PERMISSIVE").csv(path)
+    reader = spark.read.schema(text).option("header", "false").option("mode", "PERMISSIVE")
+    raw = reader.option("quote", '"').option("escape", '"').csv(path)
     raw = raw.withColumn("source_file", F.col("_metadata.file_name"))
     if parts is not None and len(raw.inputFiles()) > 1:
         lo, hi = parts
         raw = raw.where(part_number().between(lo, hi))
-    return raw.select(*[cast_field(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields], "source_file")
+    given = {f.name: F.nullif(F.col(f.name), F.lit("")) for f in schema.fields}
+    return raw.select(*[cast_field(given[f.name], f.dataType).alias(f.name) for f in schema.fields], "source_file")
+
+
+def import_trace(spark: SparkSession, folder: str, tables: str, parts: tuple[int, int] | None = None) -> DataFrame:
+    """Read the CSV files of all six trace tables into typed Parquet tables, and return every row read.
+
+    ``folder`` holds a folder of part files per table, and ``tables`` receives a
+    table under the same names.  The result names each row's ``table_name`` and
+    ``source_file``; columns of other tables are null.
+    """
+    rows = None
+    for name in TRACE_TABLES:
+        path = f"{tables.rstrip('/')}/{name}"
+        read_trace(spark, name, f"{folder.rstrip('/')}/{name}", parts).write.parquet(path)
+        own = spark.read.parquet(path).select(F.lit(name).alias("table_name"), "source_file", *column_names(name))
+        rows = own if rows is None else rows.unionByName(own, allowMissingColumns=True)
+    return rows
 
 
 def select_parts(rows: DataFrame, lo: int, hi: int) -> DataFrame:
