@@ -44,11 +44,13 @@ def replay_trace_to_log(spark: SparkSession, base: str, start_ms: int = 0, rate:
     """Re-timed trace lines, appended to a headerless log folder and returned with their order."""
     events = task_events(spark, base).select(*column_names("task_events"))
     lines = replay_lines(retime_events(events, start_ms, rate))
-    log_dir = scratch_path(spark, "event_log")
     from taskpulse.sources.logs import append_log
 
-    append_log(lines, log_dir)
-    return lines
+    path = scratch_path(spark, "replay_lines")
+    lines.write.parquet(path)
+    written = spark.read.parquet(path)
+    append_log(written, scratch_path(spark, "event_log"))
+    return written
 
 
 def replay_trace_to_topic(spark: SparkSession, base: str, start_ms: int = 0, rate: float = 1.0) -> DataFrame:
@@ -185,13 +187,13 @@ def job_event_series(spark, base):
 
 
 
-
 def task_failure_model(spark: SparkSession, base: str) -> DataFrame:
-    """Held-out quality of a model predicting failed attempts from requests, priority, class and usage."""
+    """Held-out quality of a model predicting failed attempts from what is known at placement."""
     from taskpulse.operators.models import attempt_features, task_failure_model as fit
 
     path = scratch_path(spark, "attempt_features")
-    attempt_features(task_events(spark, base), _t(spark, base, "task_usage")).write.parquet(path)
+    features = attempt_features(task_events(spark, base), _t(spark, base, "task_usage"), _t(spark, base, "machine_events"))
+    features.write.parquet(path)
     return fit(spark.read.parquet(path))
 
 

@@ -5,8 +5,15 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from taskpulse.operators.models import ATTEMPT_FEATURES, PROFILE_FEATURES, machine_usage_clusters, task_failure_model
+from taskpulse.operators.models import (
+    ATTEMPT_FEATURES,
+    PROFILE_FEATURES,
+    attempt_features,
+    machine_usage_clusters,
+    task_failure_model,
+)
 from taskpulse.plans import trace_jobs
+from taskpulse.schemas import trace_schema
 
 
 def test_failure_model_learns_a_clear_signal(spark):
@@ -16,7 +23,7 @@ def test_failure_model_learns_a_clear_signal(spark):
     for i in range(3000):
         pr = float(rnd.randint(0, 11))
         row = {c: rnd.random() for c in ATTEMPT_FEATURES}
-        row.update(priority=pr, job_ID=i // 3, failed=1.0 if pr < 4 else 0.0)
+        row.update(priority=pr, job_ID=i // 3, platform=f"p{i % 2}", failed=1.0 if pr < 4 else 0.0)
         rows.append(row)
     df = spark.createDataFrame(rows)
     out = {r.split: r for r in task_failure_model(df).collect()}
@@ -24,6 +31,34 @@ def test_failure_model_learns_a_clear_signal(spark):
     assert out["test"].accuracy > 0.95 and out["test"].auc > 0.95
 
 
+def test_features_are_known_at_placement(spark):
+    period = 300_000_000
+    start = 10 * period + 5
+
+    def rows(table, *known):
+        schema = trace_schema(table)
+        return spark.createDataFrame([tuple(row.get(c) for c in schema.names) for row in known], schema)
+
+    task = {"job_ID": 1, "task_index": 0, "machine_ID": 7, "priority": 4, "CPU_request": 0.5}
+    events = rows("task_events", *(
+        {**task, "time": time, "event_type": kind}
+        for time, kind in [(start, 1), (start + 2 * period, 3), (start + 3 * period, 1), (start + 4 * period, 4)]
+    ))
+    machines = rows(
+        "machine_events",
+        {"time": 0, "machine_ID": 7, "event_type": 0, "platform_ID": "old", "CPUs": 0.25, "Memory": 0.5},
+        {"time": start + 1, "machine_ID": 7, "event_type": 2, "platform_ID": "new", "CPUs": 1.0, "Memory": 1.0},
+    )
+    usage = rows("task_usage", *(
+        {"job_ID": 2, "task_index": 0, "machine_ID": 7, "start_time": k * period, "end_time": (k + 1) * period, "CPU_rate": rate}
+        for k, rate in [(8, 8.0), (9, 0.25), (9, 0.5), (10, 16.0), (11, 32.0)]
+    ))
+    first, second = attempt_features(events, usage, machines).orderBy("start_time").collect()
+    assert (first.platform, first.machine_cpus, first.machine_cpu_load, first.earlier_attempts, first.failed) == ("old", 0.25, 0.75, 0, 1)
+    assert (second.platform, second.machine_cpus, second.machine_cpu_load, second.earlier_attempts, second.failed) == ("new", 1, 0, 1, 0)
+    assert first.priority == 4 and first.CPU_request == 0.5 and first.disk_space_request == 0
+
+
 def test_failure_model_on_trace_reports_both_splits(spark, data_dir):
     out = {r.split: r for r in trace_jobs.task_failure_model(spark, data_dir).collect()}
     assert set(out) == {"train", "test"}

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from taskpulse.operators.events import parse_events
 from taskpulse.operators.timing import replay_lines, replay_messages, retime_events, trace_event_gaps
+from taskpulse.plans import trace_jobs
 from taskpulse.schemas import trace_schema
+from taskpulse.sources.logs import read_log
 
 
 def trace(spark, times):
@@ -52,3 +54,15 @@ def test_lines_parse_back_to_the_row(spark):
         assert p.CPU_request == s.CPU_request and p.memory_request == s.memory_request
         assert p.disk_space_request == s.disk_space_request
     assert parsed[0].time_ts == dt.datetime(2024, 1, 1)
+
+
+def test_log_and_topic_hold_the_same_replay(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(trace_jobs, "scratch_path", lambda _, name: str(tmp_path / name))
+    lines = trace_jobs.replay_trace_to_log(spark, small_dir, start_ms=1000, rate=2.0).orderBy("seq").collect()
+    messages = trace_jobs.replay_trace_to_topic(spark, small_dir, start_ms=1000, rate=2.0).orderBy("seq").collect()
+    assert len(lines) == spark.read.parquet(f"{small_dir}/task_events.parquet").count()
+    assert [r.seq for r in lines] == list(range(len(lines)))
+    times = [r.time_ms for r in lines]
+    assert times[0] == 1000 and times == sorted(times)
+    assert [(r.seq, r.time_ms, r.line.encode()) for r in lines] == [(r.seq, r.time_ms, bytes(r.value)) for r in messages]
+    assert sorted(r.value for r in read_log(spark, str(tmp_path / "event_log")).collect()) == sorted(r.line for r in lines)
