@@ -51,10 +51,15 @@ def _one_line(text: Column) -> Column:
 
 
 def _record(written_at: str) -> Column:
-    """The record as text; the writer's line separator adds the two line ends after it."""
+    """The record as text; the writer's line separator adds the two line ends after it.
+
+    A response holds an HTTP message, whose head is made anew like the record's own.
+    """
     revisit = F.col("record_type") == "revisit"
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     urn = lambda c: F.concat(F.lit("<urn:capture:"), c.cast("string"), F.lit(">"))
+    size = F.col("payload_bytes").cast("string")
+    message = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), size, F.lit(END))
     profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
     return F.concat(
         F.lit("WARC/1.1\r\n"),
@@ -63,12 +68,12 @@ def _record(written_at: str) -> Column:
         line("WARC-Date", F.lit(written_at)),
         F.when(F.col("url").isNotNull(), line("WARC-Target-URI", _one_line(F.col("url")))).otherwise(""),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
-        line("WARC-Payload-Length", F.col("payload_bytes").cast("string")),
+        line("WARC-Payload-Length", size),
         F.when(revisit, F.concat(line("WARC-Refers-To", urn(F.col("refers_to"))), line("WARC-Profile", F.lit(profile)))).otherwise(""),
-        line("Content-Type", F.lit("text/html; charset=utf-8")),
-        line("Content-Length", F.when(revisit, "0").otherwise(F.col("payload_bytes").cast("string"))),
+        line("Content-Type", F.lit("application/http; msgtype=response")),
+        line("Content-Length", F.when(revisit, "0").otherwise((F.octet_length(message) + F.col("payload_bytes")).cast("string"))),
         F.lit("\r\n"),
-        F.when(revisit, "").otherwise(F.col("payload").cast("string")),
+        F.when(revisit, "").otherwise(F.concat(message, F.col("payload").cast("string"))),
     )
 
 
@@ -78,8 +83,8 @@ def write_archives(
 ) -> None:
     """Write one record per capture to gzipped archive files of about 16 MB of payload in the folder ``path``.
 
-    ``written_at`` is the date in the fresh headers, such as
-    ``2026-05-04T00:00:00Z``.  A null payload is empty, a null URL leaves its header out.
+    Each file is one gzip stream.  ``written_at`` is the date in the fresh
+    headers, such as ``2026-05-04T00:00:00Z``.  A null payload is empty, a null URL leaves its header out.
     Rows without an id can't be referred to and are refused.
     """
     named = captures.select(
@@ -107,10 +112,11 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 head = dict(x.split(": ", 1) for x in lines[1:])
                 at = body + int(head["Content-Length"])
                 kind = head["WARC-Type"]
+                payload = data[data.index(b"\r\n\r\n", body) + 4 : at] if kind == "response" else None
                 rows.append((
                     number(head["WARC-Record-ID"]), head.get("WARC-Target-URI"), kind, number(head.get("WARC-Refers-To")),
                     head["WARC-Payload-Digest"].removeprefix("sha1:"), int(head["WARC-Payload-Length"]),
-                    data[body:at] if kind == "response" else None,
+                    payload,
                 ))
                 at += len(END)
             columns = zip(*rows) if rows else [()] * len(names)

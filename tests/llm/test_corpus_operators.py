@@ -1,10 +1,11 @@
 """Corpus operators on small made-up rows, against brute force, the tokenizer library or exact round trips."""
 
 import base64
+import gzip
 import hashlib
 import math
-import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -140,6 +141,12 @@ def test_archives_hold_each_payload_once(spark):
         data = (html or "").encode()
         assert rows[i].payload_digest == base64.b32encode(hashlib.sha1(data).digest()).decode() and rows[i].payload_bytes == len(data)
         assert rows[i].payload == (data if firsts[i] is None else None)
+    records = gzip.decompress(b"".join(r.content for r in spark.read.format("binaryFile").load(path).collect())).decode()
+    for head in records.split("WARC-Type: response")[1:]:
+        message, _, rest = head.partition("\r\n\r\n")[2].partition("\r\n\r\n")
+        length = int(re.search(r"\r\nContent-Length: (\d+)", head)[1])
+        body = int(re.search(r"Content-Length: (\d+)", message)[1])
+        assert message.startswith("HTTP/1.1 200 OK\r\n") and length == len(message) + 4 + body and rest.encode()[body:].startswith(b"\r\n\r\n")
     empty = scratch_path(spark, "archives")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), empty, "2026-01-01T00:00:00Z")
 
