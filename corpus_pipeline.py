@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskpulse.llm.byte_pair import encode_texts
-from taskpulse.llm.mixing import in_mixed_order, size_weights
+from taskpulse.llm.mixing import in_mixed_order, size_weights, with_written_place
 from taskpulse.llm.near_duplicates import keep_one_of_each
 from taskpulse.llm.quality import score_quality, train_quality_model
 from taskpulse.llm.queries import KEPT_QUALITY, default_tokenizer
@@ -36,8 +36,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with their token ids, as little-endian unsigned 32-bit integers."""
-    return encode_texts(docs, default_tokenizer())
+    """Documents with their token ids, as little-endian unsigned 32-bit integers, and ``mix_position``, their place in the mix."""
+    return encode_texts(with_written_place(docs), default_tokenizer())
 
 
 STAGES = [

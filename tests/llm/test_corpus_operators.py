@@ -13,14 +13,16 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from taskpulse.llm.byte_pair import decode_texts, encode_texts
 from taskpulse.llm.fuzzy_hash import fingerprint_report, fingerprints, likeness, spliced
 from taskpulse.llm.html_text import extract_text, visible_text
 from taskpulse.llm.language_model import backoff_scores
-from taskpulse.llm.mixing import FairShares, in_mixed_order, mix_sources, size_weights
+from taskpulse.llm.mixing import FairShares, in_mixed_order, mix_sources, size_weights, with_written_place
 from taskpulse.llm.neighbours import nearest_vectors, search_block
 from taskpulse.llm.quality import line_features, line_marginals, score_quality, train_quality_model
 from taskpulse.llm.queries import default_tokenizer
+from taskpulse.llm.tables import stored
 from taskpulse.llm.url_lists import judge_captures
 from taskpulse.llm.warc import read_archives, write_archives
 from taskpulse.session import scratch_path
@@ -107,6 +109,21 @@ def test_mix_places_every_row_once(spark, docs, none):
     assert in_mixed_order(none, size_weights(none)).count() == 0
 
 
+def test_encoded_documents_keep_their_place_in_the_mix(spark):
+    # Eight files in order, the later ones larger: readers take the largest first.
+    ids = [i for i in range(6000) if i % (8 - i // 750) == 0]
+    rows = spark.range(0, 6000, 1, 8).where("id % (8 - id div 750) = 0").selectExpr("id AS doc_id", "repeat(sha2(string(id), 256), 9) AS text")
+    files = stored(rows, "uneven")
+    assert len(files.inputFiles()) == 8 and [r.doc_id for r in files.collect()] != ids
+    assert [r.doc_id for r in with_written_place(files).orderBy("mix_position").collect()] == ids
+    docs = files.withColumn("source", F.when(F.pmod(F.hash("doc_id"), F.lit(10)) > 0, "big").otherwise("small"))
+    mixed = stored(corpus_pipeline.mix_by_source(spark, docs, ""), "mixed")
+    encoded = corpus_pipeline.encode_documents(spark, mixed, "").select("mix_position", "source").collect()
+    assert sorted(r.mix_position for r in encoded) == list(range(len(ids)))
+    # The larger source is owed about three rows to one of the smaller, give or take a block.
+    assert abs(sum(r.source == "small" for r in encoded if r.mix_position < 400) - 100) <= 32
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(5)
     vectors = rng.standard_normal((700, 24)) * rng.uniform(0.5, 2, (700, 1))
