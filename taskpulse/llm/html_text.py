@@ -22,6 +22,8 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table ul".split()
 )
+#: What can stand in a head; anything else ends it.
+HEADERS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 APART = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 menu ol p pre table ul".split())
 #: Elements that an opening tag ends, and the elements beyond which none is ended.
 IMPLIED = {
@@ -94,6 +96,8 @@ class PageText(HTMLParser):
         self.lists: list[int | None] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEADERS:
+            self._end_head()
         if tag in BLOCKS:
             self._end({"p"}, SCOPES)
         if tag in IMPLIED:
@@ -128,6 +132,11 @@ class PageText(HTMLParser):
                 self.tables[-1].append([])
             self.flows.append(Flow())
 
+    def _end_head(self) -> None:
+        """Close a head that nothing inside is open in, as its end tag can be left out."""
+        if self.open and self.open[-1][0] == "head":
+            self._close()
+
     def _void(self, tag: str, given: dict[str, str | None]) -> None:
         flow = self.flows[-1]
         if tag == "br":
@@ -177,6 +186,8 @@ class PageText(HTMLParser):
         self.hidden -= hides
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self._end_head()
         if self.hidden:
             return
         flow = self.flows[-1]

@@ -247,3 +247,9 @@ def test_page_text(spark):
     rows = extract_text(spark.createDataFrame([(i, h, "own") for i, h in enumerate(odd)], "page_id int, html string, text string")).collect()
     texts = {r.page_id: r.text for r in rows}
     assert texts[0] == expected and [texts[i] for i in (1, 2, 5, 6)] == ["", "", "deep", ""] and "loose" in texts[4]
+
+
+def test_a_head_ends_without_its_end_tag():
+    assert visible_text("<head><title>T</title><p>Hello") == "Hello"
+    assert visible_text("<html><head><meta charset=utf-8>\n<title>T</title>\n<style>p {}</style> Hello <b>you</b>") == "Hello you"
+    assert visible_text("<head><noscript><img src=x>no</noscript><script>no</script><title>no</title></head>\n<body>Hello") == "Hello"
