@@ -9,6 +9,8 @@ cells of a table are aligned in columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -35,6 +37,8 @@ IMPLIED = {
     "th": ({"td", "th"}, {"tr", "table"}),
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"})),
     "body": ({"head"}, set()),
+    "option": ({"option"}, {"select", "datalist", "optgroup"}),
+    "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
 }
 SCOPES = frozenset("table td th caption button".split())
 INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
@@ -89,6 +93,8 @@ class PageText(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []
+        #: Where in ``open`` the elements of each name are.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.hidden = 0
         self.pre = 0
         self.flows = [Flow()]
@@ -108,6 +114,7 @@ class PageText(HTMLParser):
             return
         given = dict(attrs)
         hides = tag in HIDDEN or "hidden" in given or bool(INVISIBLE.search(given.get("style") or ""))
+        self.places[tag].append(len(self.open))
         self.open.append((tag, hides))
         self.hidden += hides
         if self.hidden:
@@ -154,20 +161,16 @@ class PageText(HTMLParser):
 
     def _end(self, tags: set[str], beyond: set[str], whole: bool = False) -> None:
         """Close the nearest open element of ``tags`` and all inside it, or for ``whole=False`` every one within ``beyond``."""
-        last = None
-        for k in range(len(self.open) - 1, max(-1, len(self.open) - 512), -1):
-            if self.open[k][0] in tags:
-                last = k
-                if whole:
-                    break
-            elif self.open[k][0] in beyond:
-                break
-        if last is not None:
+        bound = max((self.places[t][-1] for t in beyond if self.places[t]), default=-1)
+        inside = [p for t in tags if (p := self.places[t]) and p[-1] > bound]
+        if inside:
+            last = max(p[-1] for p in inside) if whole else min(p[bisect_right(p, bound)] for p in inside)
             while len(self.open) > last:
                 self._close()
 
     def _close(self) -> None:
         tag, hides = self.open.pop()
+        self.places[tag].pop()
         if not self.hidden:
             if tag in ("td", "th") and self.tables:
                 self.tables[-1][-1].append(self.flows.pop().text())

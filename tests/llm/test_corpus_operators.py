@@ -253,3 +253,9 @@ def test_a_head_ends_without_its_end_tag():
     assert visible_text("<head><title>T</title><p>Hello") == "Hello"
     assert visible_text("<html><head><meta charset=utf-8>\n<title>T</title>\n<style>p {}</style> Hello <b>you</b>") == "Hello you"
     assert visible_text("<head><noscript><img src=x>no</noscript><script>no</script><title>no</title></head>\n<body>Hello") == "Hello"
+
+
+def test_end_tags_close_elements_at_any_depth():
+    assert visible_text("<datalist>" + "<option>no" * 600 + "</datalist>after") == "after"
+    assert visible_text("<div hidden>" + "<b>no" * 5000 + "</div>after") == "after"
+    assert visible_text("<ul><li>a" + "<i>" * 5000 + "<li>b</ul>") == "- a\n- b"
