@@ -12,6 +12,7 @@ import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -19,7 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title iframe object audio video canvas svg math datalist select textarea".split())
+HIDDEN = frozenset("head script style template noscript title iframe object audio video canvas datalist".split())
+#: Elements that are hidden only inside a formula or a drawing.
+HIDDEN_IN = {
+    **dict.fromkeys("annotation annotation-xml mphantom".split(), "math"),
+    **dict.fromkeys("clippath defs desc marker mask metadata pattern symbol".split(), "svg"),
+}
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table ul".split()
@@ -39,11 +45,14 @@ IMPLIED = {
     "body": ({"head"}, set()),
     "option": ({"option"}, {"select", "datalist", "optgroup"}),
     "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
+    **dict.fromkeys(("input", "select", "textarea"), ({"select"}, set())),
 }
 SCOPES = frozenset("table td th caption button".split())
 INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 WIDEST_COLUMN = 40
+#: Newer versions of the parser know by themselves that tags in a text field are text.
+KNOWS_LITERAL = hasattr(HTMLParser, "RCDATA_CONTENT_ELEMENTS")
 
 
 class Flow:
@@ -89,6 +98,31 @@ def aligned(rows: list[list[str]]) -> str:
     return "\n".join(made)
 
 
+class Choices:
+    """The options of a select element.  A list box shows all of them, any other the chosen one."""
+
+    def __init__(self, given: dict[str, str | None]) -> None:
+        size = (given.get("size") or "").strip()
+        self.listed = "multiple" in given or bool(re.fullmatch(r"0*([2-9]|[1-9][0-9]+)", size))
+        self.options: list[tuple[str, bool, bool]] = []
+        self.given: dict[str, str | None] = {}
+        self.off = False
+
+    def group(self, given: dict[str, str | None]) -> None:
+        self.off = "disabled" in given
+        self.options.append((given.get("label") or "", False, True))
+
+    def add(self, text: str) -> None:
+        text = self.given.get("label") or SPACE.sub(" ", text)
+        self.options.append((text, "selected" in self.given, self.off or "disabled" in self.given))
+
+    def text(self) -> str:
+        if self.listed:
+            return "\n".join(text for text, _, _ in self.options if text)
+        chosen = [text for text, selected, _ in self.options if selected][-1:]
+        return "".join(chosen or [text for text, _, off in self.options if not off][:1])
+
+
 class PageText(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -100,6 +134,7 @@ class PageText(HTMLParser):
         self.flows = [Flow()]
         self.tables: list[list[list[str]]] = []
         self.lists: list[int | None] = []
+        self.selects: list[Choices] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEADERS:
@@ -113,10 +148,12 @@ class PageText(HTMLParser):
                 self._void(tag, dict(attrs))
             return
         given = dict(attrs)
-        hides = tag in HIDDEN or "hidden" in given or bool(INVISIBLE.search(given.get("style") or ""))
+        hides = tag in HIDDEN or self._hides(tag, given)
         self.places[tag].append(len(self.open))
         self.open.append((tag, hides))
         self.hidden += hides
+        if tag == "textarea" and not KNOWS_LITERAL:
+            self.set_cdata_mode(tag)
         if self.hidden:
             return
         self._space(tag)
@@ -138,6 +175,37 @@ class PageText(HTMLParser):
             if not self.tables[-1]:
                 self.tables[-1].append([])
             self.flows.append(Flow())
+        elif tag == "select":
+            # Text between options is not shown, so it goes to a flow that is dropped.
+            self.selects.append(Choices(given))
+            self.flows.append(Flow())
+        elif tag == "optgroup" and self.selects:
+            self.selects[-1].group(given)
+        elif tag == "option" and self.selects:
+            self.selects[-1].given = given
+            self.flows.append(Flow())
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        super().handle_startendtag(tag, attrs)
+        if tag == "textarea":
+            self.clear_cdata_mode()
+
+    def _hides(self, tag: str, given: dict[str, str | None]) -> bool:
+        """Whether an element is hidden by its attributes or by where it stands."""
+        if tag in ("option", "optgroup") and self.selects and not self.selects[-1].listed:
+            return False  # A chosen option shows even if the list leaves it out.
+        if tag in HIDDEN_IN and self.places[HIDDEN_IN[tag]]:
+            return True
+        if (tag == "svg" or self.places["svg"]) and (given.get("display") == "none" or given.get("visibility") in ("hidden", "collapse")):
+            return True
+        return "hidden" in given or bool(INVISIBLE.search(given.get("style") or ""))
+
+    def _box(self, text: str) -> None:
+        """Text of a form element, which stands apart from the words around it."""
+        if text:
+            self.flows[-1].space = True
+            self.flows[-1].add(text)
+            self.flows[-1].space = True
 
     def _end_head(self) -> None:
         """Close a head that nothing inside is open in, as its end tag can be left out."""
@@ -154,6 +222,8 @@ class PageText(HTMLParser):
     def _space(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flows[-1].lines(2 if tag in APART and not (tag in ("ul", "ol", "menu") and self.lists) else 1)
+        elif tag == "text" and self.places["svg"]:
+            self.flows[-1].lines(1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:
@@ -185,6 +255,13 @@ class PageText(HTMLParser):
                 self.pre -= 1
             elif tag == "li":
                 self.flows[-1].prefix = ""
+            elif tag == "option" and self.selects:
+                self.selects[-1].add(self.flows.pop().text())
+            elif tag == "optgroup" and self.selects:
+                self.selects[-1].off = False
+            elif tag == "select":
+                self.flows.pop()
+                self._box(self.selects.pop().text())
             self._space(tag)
         self.hidden -= hides
 
@@ -193,6 +270,9 @@ class PageText(HTMLParser):
             self._end_head()
         if self.hidden:
             return
+        if self.open and self.open[-1][0] == "textarea":
+            self._box((data if KNOWS_LITERAL else unescape(data)).strip("\r\n"))
+            return
         flow = self.flows[-1]
         if self.pre:
             if data.strip("\r\n"):
@@ -207,6 +287,8 @@ class PageText(HTMLParser):
 
     def result(self) -> str:
         self.close()
+        if self.cdata_elem == "textarea":
+            self.handle_data(self.rawdata)
         while self.open:
             self._close()
         return self.flows[0].text()

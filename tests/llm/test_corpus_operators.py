@@ -259,3 +259,15 @@ def test_end_tags_close_elements_at_any_depth():
     assert visible_text("<datalist>" + "<option>no" * 600 + "</datalist>after") == "after"
     assert visible_text("<div hidden>" + "<b>no" * 5000 + "</div>after") == "after"
     assert visible_text("<ul><li>a" + "<i>" * 5000 + "<li>b</ul>") == "- a\n- b"
+
+
+def test_formulas_drawings_and_forms_show_their_text():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation>no</annotation></semantics></math>"
+    assert visible_text(f"<p>So {formula}.") == "So x=1."
+    drawing = "<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><path d='M0'/><text>May</text><text>June</text></svg>"
+    assert visible_text(f"Sales {drawing} <svg display=none><text>no</text></svg>end") == "Sales\nMay\nJune\nend"
+    assert visible_text("Code<textarea rows=2>\n<b>a</b> &amp;amp;\n b</textarea>end") == "Code <b>a</b> &amp;\n b end"
+    assert visible_text("<textarea>open <i>") == "open <i>" and visible_text("<textarea/><b>a</b>") == "a"
+    assert visible_text("Size<select>no<option disabled>no<option>M<option>L</select>now") == "Size M now"
+    assert visible_text("<select><option>no<option selected hidden>Pick  one<optgroup label=no><option>no</select>") == "Pick one"
+    assert visible_text("<select multiple><optgroup label=Fruit><option>pear<option hidden>no<option label=fig>no</select>") == "Fruit\npear\nfig"
