@@ -1,11 +1,11 @@
-"""Near-duplicate documents by an LSH forest over MinHash signatures.
+"""Near-duplicate documents by common prefixes of MinHash signatures.
 
 Every text becomes its set of word shingles and a MinHash signature.  Several
-orders of the signatures, each starting at other hash functions, put texts with
-a long common prefix side by side.  A region of an order is a run of texts with
-the same prefix; where a region is crowded, a longer prefix splits it.  Texts of
-a region whose signatures agree well enough form families, and inside a family
-the full shingle sets decide every link.
+orders of the signatures each start at other hash functions.  A region of an
+order is all texts with the same prefix, of one length however crowded the
+region is, so a link is found as surely in a crowd as elsewhere.  Texts of a
+region whose signatures agree well enough form families, and inside a family the
+full shingle sets decide every link.
 
 Copies with equal sets are one text throughout, and regions or families beyond
 a fixed size are worked on as pairs of blocks, so no task holds an unbounded
@@ -27,8 +27,10 @@ from taskpulse.llm.shingles import mix, shingle_sets
 from taskpulse.llm.tables import joined, runs, stored
 
 ORDERS = 20
-DEPTHS = (6, 8)
-FUNCTIONS = ORDERS * DEPTHS[-1]
+#: Hash functions of an order, and how many of them make its prefix; the others sharpen the comparison of signatures.
+ORDER_FUNCTIONS = 8
+PREFIX = 6
+FUNCTIONS = ORDERS * ORDER_FUNCTIONS
 REGION_ROWS = 512
 FAMILY_ROWS = 2048
 FAMILY_SHINGLES = 1 << 20
@@ -36,7 +38,7 @@ FAMILY_SHINGLES = 1 << 20
 _random = np.random.default_rng(7)
 _FLIP = _random.integers(0, 1 << 32, FUNCTIONS, dtype=np.uint32)
 _TIMES = _random.integers(0, 1 << 32, FUNCTIONS, dtype=np.uint32) | np.uint32(1)
-_PLACES = _random.integers(1, 1 << 63, FUNCTIONS, dtype=np.uint64).reshape(ORDERS, DEPTHS[-1]) | np.uint64(1)
+_PLACES = _random.integers(1, 1 << 63, FUNCTIONS, dtype=np.uint64).reshape(ORDERS, ORDER_FUNCTIONS) | np.uint64(1)
 
 
 def minhash(shingles: np.ndarray, step: int = 4096) -> np.ndarray:
@@ -56,25 +58,21 @@ def _signatures(size: int):
                 counts.append(len(own))
                 names.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                 least.append(minhash(own))
-            values = np.array(least, np.uint32).reshape(-1, ORDERS, DEPTHS[-1])
-            terms = values.astype(np.uint64) * _PLACES
-            prefixes = [mix(terms[:, :, :d].sum(axis=2) + _PLACES[:, 0] * np.uint64(d)).view(np.int64) for d in DEPTHS]
-            lists = [
-                pa.FixedSizeListArray.from_arrays(pa.array(p.ravel()), ORDERS).cast(pa.list_(pa.int64())) for p in prefixes
-            ]
+            values = np.array(least, np.uint32).reshape(-1, ORDERS, ORDER_FUNCTIONS)
+            terms = values[:, :, :PREFIX].astype(np.uint64) * _PLACES[:, :PREFIX]
+            prefixes = mix(terms.sum(axis=2) + _PLACES[:, 0] * np.uint64(PREFIX)).view(np.int64)
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(prefixes.ravel()), ORDERS).cast(pa.list_(pa.int64()))
             low = values.reshape(-1, FUNCTIONS).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(counts, pa.int64()), pa.array(names, pa.binary())]
-                + [pa.array([row.tobytes() for row in low], pa.binary()), *lists],
-                ["id", "n_shingles", "set_hash", "signature", *(f"prefix_{d}" for d in DEPTHS)],
+                + [pa.array([row.tobytes() for row in low], pa.binary()), lists],
+                ["id", "n_shingles", "set_hash", "signature", "prefixes"],
             )
 
     return work
 
 
-_SIGNATURE_SCHEMA = "id long, n_shingles long, set_hash binary, signature binary, " + ", ".join(
-    f"prefix_{d} array<long>" for d in DEPTHS
-)
+_SIGNATURE_SCHEMA = "id long, n_shingles long, set_hash binary, signature binary, prefixes array<long>"
 
 
 def _blocks(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
@@ -89,19 +87,10 @@ def _blocks(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
 
 
 def _regions(texts: DataFrame) -> DataFrame:
-    """``(task, id)``: texts that share a prefix in some order, at the depth its crowding asks for."""
-    zipped = F.explode(F.arrays_zip(*(f"prefix_{d}" for d in DEPTHS)))
-    left = texts.select("id", zipped.alias("p")).select("id", "p.*")
-    found = None
-    for depth in DEPTHS:
-        key = f"prefix_{depth}"
-        sizes = left.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-        sized = left.join(sizes, key)
-        here = sized if depth == DEPTHS[-1] else sized.where(F.col("rows") <= REGION_ROWS)
-        here = _blocks(here.select("id", key, "rows"), key, F.ceil(F.col("rows") / REGION_ROWS)).select("task", "id")
-        found = here if found is None else found.union(here)
-        left = sized.where(F.col("rows") > REGION_ROWS).drop("rows")
-    return found
+    """``(task, id)``: texts that share a prefix in some order; every two of them share a task."""
+    rows = texts.select("id", F.explode("prefixes").alias("prefix"))
+    sizes = rows.groupBy("prefix").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    return _blocks(rows.join(sizes, "prefix"), "prefix", F.ceil(F.col("rows") / REGION_ROWS)).select("task", "id")
 
 
 def _alike(least: float):

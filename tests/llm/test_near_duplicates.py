@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from taskpulse.llm import near_duplicates as module
 from taskpulse.llm.components import connected_components
 from taskpulse.llm.near_duplicates import keep_one_of_each, near_duplicates
 
@@ -58,6 +59,30 @@ def test_same_groups_as_all_pairs(spark, percent):
     assert got == brute_force(texts, percent)
 
 
+def test_crowded_regions_miss_no_more_links(spark, monkeypatch):
+    """Pairs that share just 80 percent of their shingles, where any region counts as crowded."""
+    monkeypatch.setattr(module, "REGION_ROWS", 1)
+    text = lambda i: " ".join([f"p{i // 2}.{k}" for k in range(164)] + [f"t{i}.{k}" for k in range(20)])
+    docs = spark.createDataFrame([(i, text(i), "x", 1) for i in range(3000)], SCHEMA).repartition(5)
+    missed = near_duplicates(docs, percent=80).where("doc_id % 2 = 1 AND component_id = doc_id").count()
+    # Twenty orders with prefixes of six miss (1 - 0.8 ** 6) ** 20 of the links, which is 3.5 of 1500.
+    assert missed <= 10
+
+
+def test_thousands_of_different_copies_of_one_text(spark):
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(204)]
+    texts = [" ".join(words)]
+    for i in range(1, 4001):
+        copy = list(words)
+        # Four words apart and both ends: 22 of 200 shingles differ, which only the first text forgives.
+        for n, at in enumerate([0, 203, *(5 * k for k in rng.sample(range(1, 40), 4))]):
+            copy[at] = f"c{i}.{n}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA).repartition(5)
+    assert near_duplicates(docs, percent=80).where("component_id > 0").count() == 0
+
+
 def test_one_of_each_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(3, text, "a", 1), (1, text + " end", "b", 1), (9, None, "c", 1), (9, None, "c", 1), (None, text, "d", 1), (4, "else", None, None)]
