@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskpulse.llm.byte_pair import decode_texts, encode_texts
+from taskpulse.llm.filter_audit import filter_interactions, judge_texts
 from taskpulse.llm.fuzzy_hash import fingerprint_report
 from taskpulse.llm.html_text import extract_text
+from taskpulse.llm.infilling import fill_in_middle, restored_digests, restored_pieces
 from taskpulse.llm.language_model import backoff_scores
 from taskpulse.llm.mixing import mix_sources, size_weights
 from taskpulse.llm.near_duplicates import near_duplicates
 from taskpulse.llm.neighbours import nearest_vectors
 from taskpulse.llm.quality import score_quality, train_quality_model
+from taskpulse.llm.token_counts import prefix_counts, tokens_within
 from taskpulse.llm.warc import read_archives, write_archives
 from taskpulse.session import scratch_path
 from taskpulse.sources.tables import read_table
 
 KEPT_QUALITY = 0.3
+CONTEXT_TOKENS = 2048
 
 
 def default_tokenizer() -> str:
@@ -27,6 +31,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def word_tokenizer() -> str:
+    """The tokenizer file for lower-case words in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings to every twentieth one, by inner product."""
     return nearest_vectors(read_table(spark, data_dir, "embeddings"), asks=F.col("vec_id") % 20 == 0)
@@ -89,3 +98,25 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page."""
     return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in every order, per source, and what good or toxic documents go with it."""
+    judged = judge_texts(read_table(spark, data_dir, "documents"))
+    labels = read_table(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("id"))
+    labels = labels.agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return filter_interactions(judged.join(labels, "id", "left"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with digests of the result and of the text restored from it."""
+    pieces = fill_in_middle(read_table(spark, data_dir, "documents"))
+    return restored_digests(restored_pieces(pieces)).withColumnRenamed("id", "doc_id")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and exact token count of every document, and whether it exceeds a context of 2,048 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    sized = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
+    counted = prefix_counts(sized, word_tokenizer()).withColumn("n_tokens", tokens_within(F.col("prefix_tokens")))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
