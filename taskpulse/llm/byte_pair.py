@@ -17,7 +17,6 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
@@ -26,6 +25,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taskpulse.llm.tables import releasing
+
 #: How a byte-level tokenizer splits text into words.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -219,11 +220,6 @@ class BytePairCodec:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def _codec(definition: str) -> BytePairCodec:
-    return BytePairCodec(definition)
-
-
 def _batches(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
     """Texts in order, about ``SLICE_CHARS`` at a time; null is empty."""
     first, texts, size = 0, [], 0
@@ -250,14 +246,14 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_co
     rest = docs.drop(ids_col)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value)
+        codec = BytePairCodec(shared.value)
         for batch in batches:
             for first, texts in _batches(batch.column(batch.schema.get_field_index(text_col))):
                 rows = batch.slice(first, len(texts))
                 ids = pa.array(codec.encode(texts), pa.binary())
                 yield pa.RecordBatch.from_arrays([*rows.columns, ids], [*batch.schema.names, ids_col])
 
-    return rest.mapInArrow(work, rest.withColumn(ids_col, F.lit(None).cast("binary")).schema)
+    return rest.mapInArrow(releasing(work), rest.withColumn(ids_col, F.lit(None).cast("binary")).schema)
 
 
 def decode_texts(encoded: DataFrame, tokenizer: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
@@ -267,7 +263,7 @@ def decode_texts(encoded: DataFrame, tokenizer: str, ids_col: str = "token_ids",
     rest = encoded.drop(text_col)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value)
+        codec = BytePairCodec(shared.value)
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 rows = batch.slice(first, 256)
@@ -275,4 +271,4 @@ def decode_texts(encoded: DataFrame, tokenizer: str, ids_col: str = "token_ids",
                 texts = pa.array([codec.decode(v.as_py() or b"") for v in column], pa.string())
                 yield pa.RecordBatch.from_arrays([*rows.columns, texts], [*batch.schema.names, text_col])
 
-    return rest.mapInArrow(work, rest.withColumn(text_col, F.lit(None).cast("string")).schema)
+    return rest.mapInArrow(releasing(work), rest.withColumn(text_col, F.lit(None).cast("string")).schema)

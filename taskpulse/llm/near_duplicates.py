@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.llm.components import connected_components
 from taskpulse.llm.shingles import mix, shingle_sets
-from taskpulse.llm.tables import joined, runs, stored
+from taskpulse.llm.tables import joined, releasing, runs, stored
 
 ORDERS = 20
 #: Hash functions of an order, and how many of them make its prefix; the others sharpen the comparison of signatures.
@@ -178,7 +178,7 @@ def near_duplicates(
     component is null and it is kept.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    signed = stored(texts.mapInArrow(_signatures(size), _SIGNATURE_SCHEMA), "signatures")
+    signed = stored(texts.mapInArrow(releasing(_signatures(size)), _SIGNATURE_SCHEMA), "signatures")
     known = signed.where("id IS NOT NULL AND n_shingles > 0")
     classes = known.groupBy("set_hash").agg(F.min("id").alias("class_id"))
     members = stored(known.select("id", "set_hash").join(classes, "set_hash").select("id", "class_id").distinct(), "classes")
@@ -189,16 +189,16 @@ def near_duplicates(
     least = share - 3.3 * (share * (1 - share) / FUNCTIONS) ** 0.5
     regions = _regions(distinct).join(distinct.select("id", "signature"), "id")
     ordered = regions.repartition("task").sortWithinPartitions("task")
-    families = connected_components(ordered.mapInArrow(_alike(least), "a long, b long"))
+    families = connected_components(ordered.mapInArrow(releasing(_alike(least)), "a long, b long"))
 
     wanted = families.select(F.col("node").alias("id"), F.col("component").alias("family"))
     sized = wanted.join(distinct.select("id", "n_shingles"), "id").groupBy("family")
     sized = sized.agg(F.count(F.lit(1)).alias("rows"), F.sum("n_shingles").alias("shingles"))
     blocks = F.greatest(F.ceil(F.col("rows") / FAMILY_ROWS), F.ceil(F.col("shingles") / FAMILY_SHINGLES))
     tasks = _blocks(wanted.join(sized, "family").select("id", "family", "rows", "shingles"), "family", blocks)
-    sets = texts.join(wanted, "id", "left_semi").mapInArrow(_sets(size), "id long, shingles array<long>")
+    sets = texts.join(wanted, "id", "left_semi").mapInArrow(releasing(_sets(size)), "id long, shingles array<long>")
     compared = tasks.select("task", "id").join(sets, "id").repartition("task").sortWithinPartitions("task")
-    links = compared.mapInArrow(_confirm(percent), "a long, b long")
+    links = compared.mapInArrow(releasing(_confirm(percent)), "a long, b long")
     linked = connected_components(links).select(F.col("node").alias("class_id"), "component")
 
     found = members.join(linked, "class_id", "left").groupBy("id").agg(

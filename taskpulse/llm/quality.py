@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskpulse.llm.shingles import slices, text_bytes, word_hashes
+from taskpulse.llm.tables import releasing
 
 SAMPLE_DOCS = 4000
 STEPS = 150
@@ -190,7 +191,7 @@ def train_quality_model(
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(sample_docs)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(chosen), "id")
     rows = texts.select(F.col("id").cast("long").alias("id"), "label", "text").mapInArrow(
-        _sampled, "id long, label long, features binary, sizes binary"
+        releasing(_sampled), "id long, label long, features binary, sizes binary"
     ).collect()
     rows.sort(key=lambda r: r["id"])
     truth = np.array([r["label"] for r in rows], np.float64)
@@ -222,4 +223,4 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text_col: str = "
                 [*batch.columns, pa.array(np.concatenate(scores))], [*batch.schema.names, score_col]
             )
 
-    return rest.mapInArrow(work, rest.withColumn(score_col, F.lit(0.5)).schema)
+    return rest.mapInArrow(releasing(work), rest.withColumn(score_col, F.lit(0.5)).schema)
