@@ -17,8 +17,8 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from taskpulse.llm.tables import releasing
+
 #: Characters of text, and of remembered words and tokens, that a worker holds at a time.
 SLICE_CHARS = 1 << 20
 KNOWN_CHARS = 1 << 22
@@ -91,7 +93,7 @@ class PrefixCounter:
         self.has_added = bool(data["added_tokens"])
         # Whether two tokens stay as they are side by side, by the code of the pair.
         self.beside: dict[int, bool] = {}
-        self.stems: dict[bytes, tuple[list[int], list[int], list[int]]] = {}
+        self.stems: dict[bytes, tuple[list[int], list[int], list[int], int]] = {}
         self.words: dict[str, bytes] = {}
         self.held = 0
 
@@ -111,59 +113,69 @@ class PrefixCounter:
 
     def _stays(self, pair: int) -> bool:
         """Whether two tokens come out unchanged when their letters are encoded together."""
+        if (known := self.beside.get(pair)) is not None:
+            return known
         tokens = [t for t in divmod(pair, PAIRS) if t != WORD_START]
         self.beside[pair] = stays = self._merged([s for t in tokens for s in self._symbols(t)]) == tokens
         return stays
 
-    def _word_counts(self, word: str) -> np.ndarray:
+    def _word_counts(self, word: str) -> list[int]:
         """Tokens of each prefix of a word, when the text ends there."""
         if word[0] == "'" and len(word) == 3 and word[1:].isalpha():
             # Cut short, 're, 've and 'll are an apostrophe and a letter, which are two words.
-            return np.array([self.count(word[:1]), self.count(word[:1]) + self.count(word[1]), self._counts_of(word.encode())[-1]])
+            mark, letter = self._counts_of(b"'")[0], self._counts_of(word[1].encode())[0]
+            return [mark, mark + letter, self._counts_of(word.encode())[-1]]
         raw = word.encode("utf-8", "replace")
         counts = self._counts_of(raw)
         if len(raw) == len(word):
             return counts
-        starts = (np.frombuffer(raw, np.uint8) & 0xC0) != 0x80
-        return counts[np.append(np.flatnonzero(starts)[1:], len(raw)) - 1]
-
-    def _extend(self, word: bytes, last: list[int], inner: list[int], whole: list[int], inner_end: int) -> None:
-        """Go on to the end of a word from the last tokens and counts of its first prefixes."""
-        beside, stays = self.beside, self._stays
-        steps = (self.inner, self.inner_longest, inner, inner_end + 1), (self.final, self.final_longest, whole, len(word) + 1)
-        for tokens, longest, counts, stop in steps:
-            known = tokens.get
-            for end in range(len(counts) + (counts is whole), stop):
-                start = max(0, end - longest.get(word[max(0, end - 3) : end], 2))
-                # Exactly one token that can end here stays as it is beside the one before it.
-                while (token := known(word[start:end])) is None or not (
-                    fits if (fits := beside.get(last[start] + token)) is not None else stays(last[start] + token)
-                ):
-                    start += 1
-                counts.append(inner[start] + 1)
-                if counts is inner:
-                    last.append(token * PAIRS)
-
-    def _counts_of(self, word: bytes) -> np.ndarray:
+        # A character ends where the next one starts.
+        return [n for n, following in zip(counts, raw[1:] + b" ") if following & 0xC0 != 0x80]
+
+    def _search(self, final: bool, word: bytes, end: int, last: list[int]) -> tuple[int, int]:
+        """The one token that can end at ``end`` beside the token before it, and where it starts."""
+        tokens, longest = (self.final, self.final_longest) if final else (self.inner, self.inner_longest)
+        for start in range(max(0, end - longest.get(word[max(0, end - 3) : end], 2)), end):
+            token = tokens.get(word[start:end])
+            if token is not None and self._stays(last[start] + token):
+                return token, start
+        raise ValueError(f"{word[:40]!r} can't be encoded")
+
+    def _extend(self, word: bytes, last: list[int], inner: list[int], whole: list[int], start: int, inner_end: int) -> int:
+        """Go on to the end of a word from what is known of its first prefixes."""
+        inner_token, final_token, beside = self.inner.get, self.final.get, self.beside.get
+        for end in range(len(whole) + 1, len(word) + 1):
+            # Only one token fits, so the likeliest is tried first: the last one with a letter more.
+            if end <= inner_end:
+                token = inner_token(word[start:end])
+                if token is None or not beside(last[start] + token):
+                    token, start = self._search(False, word, end, last)
+                inner.append(inner[start] + 1)
+                last.append(token * PAIRS)
+            token, at = final_token(word[start:end]), start
+            if token is None or not beside(last[at] + token):
+                token, at = self._search(True, word, end, last)
+            whole.append(inner[at] + 1)
+        return start
+
+    def _counts_of(self, word: bytes) -> list[int]:
         """Tokens of each prefix of a word in bytes, as if the word ended there."""
         stem = word[:STEM]
         if (begun := self.stems.get(stem)) is None:
-            # Per prefix that a word can go on from: its last token, times PAIRS, and its count.
-            begun = self.stems[stem] = [WORD_START * PAIRS], [0], []
-            self._extend(stem, *begun, len(stem))
-        last, inner, whole = map(list, begun)
+            # Per prefix: its last token, times PAIRS, its count if the word goes on, and if it ends; then where the last token starts.
+            lists = [WORD_START * PAIRS], [0], []
+            begun = self.stems[stem] = *lists, self._extend(stem, *lists, 0, len(stem))
+        last, inner, whole, start = begun
         if len(word) > STEM:
-            self._extend(word, last, inner, whole, len(word) - 1)
-        return np.array(whole, np.uint32)
+            last, inner, whole = last.copy(), inner.copy(), whole.copy()
+            self._extend(word, last, inner, whole, start, len(word) - 1)
+        return whole
 
     def learn(self, words: set[str]) -> None:
         for word in words.difference(self.words):
-            self.words[word] = self._word_counts(word).astype(np.uint32).tobytes()
+            self.words[word] = array("I", self._word_counts(word)).tobytes()
             self.held += len(word)
 
-    def count(self, word: str) -> int:
-        return int(self._counts_of(word.encode("utf-8", "replace"))[-1])
-
     def _plain_counts(self, text: str) -> np.ndarray:
         """Counts after 0, 1, 2 ... characters of composed lower-case text."""
         words = (LATIN_WORDS if LATIN_TEXT.fullmatch(text) else self.pattern).findall(text)
@@ -226,11 +238,6 @@ class PrefixCounter:
         return np.concatenate(found).astype(">u4").tobytes()
 
 
-@lru_cache(maxsize=1)
-def _counter(definition: str) -> PrefixCounter:
-    return PrefixCounter(definition)
-
-
 def prefix_counts(docs: DataFrame, tokenizer: str, text_col: str = "text", counts_col: str = "prefix_tokens") -> DataFrame:
     """Replace the text by ``prefix_tokens``: the exact token count of each of its prefixes.
 
@@ -248,7 +255,7 @@ def prefix_counts(docs: DataFrame, tokenizer: str, text_col: str = "text", count
     names = [c for c in rest.columns if c != text_col]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(shared.value)
+        counter = PrefixCounter(shared.value)
         for batch in batches:
             texts, others = batch.column(batch.schema.get_field_index(text_col)), batch.select(names)
             first, found, size = 0, [], 0
@@ -261,7 +268,7 @@ def prefix_counts(docs: DataFrame, tokenizer: str, text_col: str = "text", count
                     first, found, size = k + 1, [], 0
 
     schema = rest.select(*names, F.lit(None).cast("binary").alias(counts_col)).schema
-    return rest.mapInArrow(work, schema)
+    return rest.mapInArrow(releasing(work), schema)
 
 
 def tokens_within(counts: Column, chars: Column | None = None) -> Column:
