@@ -7,9 +7,10 @@ reports break ties by key so that their pages are repeatable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taskpulse.functions.columns import fail_rate
 from taskpulse.sources.metrics_store import RECORD_COLUMNS
 
 RECORD_OUTPUT = ["doc_id", *RECORD_COLUMNS]
@@ -47,11 +48,14 @@ def top_machines(current: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
+def lookback_start(as_of: str, lookback: str) -> Column:
+    """The time ``lookback``, such as ``1 hour``, before ``as_of``."""
+    return F.to_timestamp(F.lit(as_of), "yyyy-MM-dd'T'HH:mm:ss[.SSS]X") - F.expr(f"INTERVAL {lookback}")
+
+
 def recent_failures(current: DataFrame, as_of: str, lookback: str = "1 hour") -> DataFrame:
     """Records whose window started at or after ``as_of - lookback`` and that saw a failure."""
-    since = F.to_timestamp(F.lit(as_of), "yyyy-MM-dd'T'HH:mm:ss[.SSS]X") - F.expr(
-        f"INTERVAL {lookback}"
-    )
+    since = lookback_start(as_of, lookback)
     return current.where((start_time() >= since) & (F.col("fail_rate") > 0)).select(*RECORD_OUTPUT)
 
 
@@ -85,6 +89,21 @@ def failure_count_series(current: DataFrame) -> DataFrame:
     )
 
 
+def hourly_totals(current: DataFrame, size_s: int = 120) -> DataFrame:
+    """Counts per machine, job and UTC hour of window start, each event once.
+
+    Windows overlap, so only those that start at a multiple of their size are summed.
+    """
+    start = start_time()
+    apart = current.where(F.unix_micros(start) % (size_s * 1_000_000) == 0)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(start) / 3600) * 3600)
+    counts = ("total_events", "fail_count", "evict_count", "kill_count", "total_fail_count")
+    sums = apart.groupBy("machine_ID", "job_ID", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("windows"), *(F.sum(c).alias(c) for c in counts)
+    )
+    return sums.withColumn("fail_rate", fail_rate(F.col("total_fail_count"), F.col("total_events")))
+
+
 def fail_rate_by(current: DataFrame, keys=("machine_ID", "job_ID")) -> DataFrame:
     """Mean failure rate and record count per group of keys."""
     return current.groupBy(*keys).agg(

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskpulse.operators import events as ev
-from taskpulse.operators.lateness import late_event_census, late_window_metrics
+from taskpulse.operators.lateness import late_event_census
 from taskpulse.operators.metrics import drop_unkeyed, failure_metrics
+from taskpulse.plans.upkeep import repair_live_metrics
 from taskpulse.session import scratch_path
-from taskpulse.schemas import LIVE_TARGET
-from taskpulse.sources.metrics_store import read_metric_store, upsert_corrections, write_metric_batch
+from taskpulse.sources.metrics_store import read_metric_store, write_metric_batch
 from taskpulse.sources.tables import read_table
 
 TOPIC = "event_messages"
@@ -104,12 +104,7 @@ def repair_late_windows(spark: SparkSession, base: str, store: str | None = None
 
     Without a ``store`` the records go to a fresh one.  Records that lost nothing stay untouched.
     """
-    typed = ev.parse_events(topic(spark, base), keep=ev.ARRIVAL_ORDER)
-    path = scratch_path(spark, "repaired")
-    late_window_metrics(drop_unkeyed(typed, ["time_ts", "machine_ID", "job_ID"])).write.parquet(path)
-    repaired = spark.read.parquet(path)
-    upsert_corrections(repaired, store or scratch_path(spark, "metrics_store"), LIVE_TARGET, "repair-late-windows")
-    return repaired
+    return repair_live_metrics(topic(spark, base), store or scratch_path(spark, "metrics_store"))
 
 
 def approx_distinct_tasks_per_window(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:

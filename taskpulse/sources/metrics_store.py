@@ -1,21 +1,24 @@
 """The keyed failure-metrics store on plain Parquet files.
 
-A store is a folder laid out as
-``index_name=<target>/commit=<name>/window_date=<day>/``.  Each row is one
-version of a record with the ``batch_id`` that wrote it; the greatest
-``batch_id`` of a ``doc_id`` in its target is current.  A commit is one write and
-has a name of its own, so writers never replace each other's rows, and a
-retried write replaces exactly itself:
-
-- a bulk write gets a new name unless the caller names it to make it retryable;
-- a streaming micro-batch is named by its checkpoint and batch number, and a
-  stream on a new checkpoint numbers its versions above those already stored.
-
-``compact_metric_store`` merges commits into a snapshot of current records.  A
-note under ``_merged`` names the commits that a snapshot stands for.  Readers
-skip those commits once the note is there and the snapshot until then, so an
-interrupted compaction changes nothing.  Merged folders are left for the owner
-of the store to delete.
+Each write is a commit: a folder ``commit=<id>/index_name=<target>/window_date=<day>/``
+that is never changed again.  Each row is one version of a record with the
+``batch_id`` that wrote it; the greatest ``batch_id`` of a ``doc_id`` in its target is
+current.
+
+Readers see the commits that the latest manifest lists, a small file under
+``_manifest`` that is written after the data.  So a commit is there whole or not at
+all, and a write that was cut off leaves only a folder that nothing refers to.
+Manifests are numbered, and of two writers only one gets the next number.  The
+other looks at what changed and tries again:
+
+- a new commit is simply added;
+- a commit under a name, such as a micro-batch of a stream or a retried bulk
+  write, is left out if the name is already there;
+- a compaction, which replaces commits by one snapshot, gives up if another one
+  has replaced any of them.
+
+The numbering needs a file system that renames atomically, as HDFS does.  Folders
+that no manifest lists any more are left for the owner of the store to delete.
 
 Filters on record values, such as ``fail_rate > 0``, belong after
 ``current_metrics`` so that stale versions cannot match.
@@ -24,9 +27,14 @@ Filters on record values, such as ``fail_rate > 0``, belong after
 from __future__ import annotations
 
 import hashlib
+import json
+import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +45,35 @@ STORED_SCHEMA = (
     "index_name string, doc_id string, batch_id long, window_start string, window_end string, machine_ID long, job_ID long, "
     "total_events long, fail_count long, evict_count long, kill_count long, total_fail_count long, fail_rate double"
 )
+MANIFESTS = "_manifest"
+# Local file systems check and rename in two steps, so writers of one process take turns.
+_turn = threading.Lock()
+
+
+@dataclass(frozen=True)
+class Part:
+    """What a commit holds of one target: the range of its versions, and its days."""
+
+    low: int
+    high: int
+    days: list[str]
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """The commits that readers see, and how far each named writer has come.
+
+    ``writers`` holds, for each name, the version of its write number 0 and the
+    number of its last write.
+    """
+
+    number: int = 0
+    commits: dict[str, dict[str, Part]] = field(default_factory=dict)
+    writers: dict[str, list[int]] = field(default_factory=dict)
+
+    def next_version(self, target: str) -> int:
+        """A version above all that the target holds."""
+        return 1 + max((parts[target].high for parts in self.commits.values() if target in parts), default=-1)
 
 
 def target_filter(targets: str | Sequence[str], column: str = "index_name") -> Column:
@@ -57,136 +94,216 @@ def _entries(spark: SparkSession, path: str) -> list[str]:
     system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     if not system.exists(folder):
         return []
-    return [f.getPath().getName() for f in system.listStatus(folder) ]
-
-
-def commits(spark: SparkSession, store: str, target: str | None = None) -> list[tuple[str, str]]:
-    """``(index_name, commit)`` of every commit that readers see."""
-    store = store.rstrip("/")
-    found = []
-    for folder in _entries(spark, store):
-        name = folder.removeprefix("index_name=")
-        if name != folder and target in (None, name):
-            found += [(name, c.removeprefix("commit=")) for c in _entries(spark, f"{store}/{folder}")]
-    notes = [n for n in _entries(spark, f"{store}/_merged") if any(f.startswith("part-") for f in _entries(spark, f"{store}/_merged/{n}"))]
-    merged = set()
-    if notes:
-        merged = {tuple(r) for r in spark.read.schema("index_name string, commit string").json([f"{store}/_merged/{n}" for n in notes]).collect()}
-    return [c for c in found if c not in merged and (not c[1].startswith("snapshot-") or c[1] in notes)]
-
-
-def _write(rows: DataFrame, store: str) -> None:
-    """Write rows that carry ``index_name`` and ``commit``, replacing only earlier tries of the same commits."""
-    (
-        rows.withColumn("window_date", F.substring("window_start", 1, 10))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("index_name", "commit", "window_date")
-        .parquet(store)
-    )
-
-
-def write_metric_batch(
-    records: DataFrame, store: str, index_name: str, batch_id: int, commit: str | None = None
+    return [f.getPath().getName() for f in system.listStatus(folder)]
+
+
+def read_manifest(spark: SparkSession, store: str) -> Manifest:
+    """The latest manifest of a store; an empty one for a new store."""
+    folder = f"{store.rstrip('/')}/{MANIFESTS}"
+    numbers = [int(n) for n in _entries(spark, folder) if n.isdigit()]
+    if not numbers:
+        return Manifest()
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{max(numbers):012d}")
+    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
+    try:
+        data = json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+    commits = {c: {t: Part(**part) for t, part in parts.items()} for c, parts in data["commits"].items()}
+    return Manifest(data["number"], commits, data["writers"])
+
+
+def _put_manifest(spark: SparkSession, store: str, manifest: Manifest) -> bool:
+    """Write a manifest under its number, unless another writer was first."""
+    fs, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    folder = fs.Path(f"{store.rstrip('/')}/{MANIFESTS}")
+    system = folder.getFileSystem(conf)
+    folder = system.makeQualified(folder)
+    draft, final = fs.Path(folder, f".{uuid.uuid4().hex}"), fs.Path(folder, f"{manifest.number:012d}")
+    out = system.create(draft, False)
+    try:
+        out.write(json.dumps(asdict(manifest)).encode())
+    finally:
+        out.close()
+    rename = getattr(fs, "Options$Rename")
+    never_replace = spark.sparkContext._gateway.new_array(rename, 1)
+    never_replace[0] = rename.NONE
+    try:
+        fs.FileContext.getFileContext(folder.toUri(), conf).rename(draft, final, never_replace)
+    except Py4JJavaError as error:
+        system.delete(draft, False)
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
+def _publish(spark: SparkSession, store: str, change: Callable[[Manifest], Manifest | None]) -> bool:
+    """Apply a change to the latest manifest, again if another writer was faster; ``None`` changes nothing."""
+    while True:
+        with _turn:
+            old = read_manifest(spark, store)
+            new = change(old)
+            if new is None:
+                return False
+            if _put_manifest(spark, store, Manifest(old.number + 1, new.commits, new.writers)):
+                return True
+
+
+def _write(rows: DataFrame, store: str, versions: tuple[int, int] | None = None) -> tuple[str, dict[str, Part]]:
+    """Write rows as a commit that nobody sees yet; returns its id and what it holds.
+
+    ``versions`` is the range of their ``batch_id``, which is looked up if not given.
+    """
+    spark, commit = rows.sparkSession, uuid.uuid4().hex
+    path = f"{store.rstrip('/')}/commit={commit}"
+    dated = rows.select(*STORED_METRIC_COLUMNS, F.substring("window_start", 1, 10).alias("window_date"))
+    dated.write.partitionBy("index_name", "window_date").parquet(path)
+    days = {
+        unquote(folder.removeprefix("index_name=")): sorted(
+            d.removeprefix("window_date=") for d in _entries(spark, f"{path}/{folder}") if d.startswith("window_date=")
+        )
+        for folder in _entries(spark, path)
+        if folder.startswith("index_name=")
+    }
+    if versions is None and days:
+        written = _read(spark, store, [commit]).groupBy("index_name").agg(F.min("batch_id"), F.max("batch_id"))
+        return commit, {t: Part(low, high, days[t]) for t, low, high in written.collect()}
+    return commit, {t: Part(*(versions or (0, 0)), d) for t, d in days.items()}
+
+
+def _add(spark: SparkSession, store: str, commit: str, parts: dict[str, Part], writer: str | None, number: int, first: int) -> None:
+    def change(old: Manifest) -> Manifest | None:
+        if writer is None:
+            return Manifest(old.number, old.commits | {commit: parts}, old.writers)
+        if writer in old.writers and old.writers[writer][1] >= number:
+            return None
+        return Manifest(old.number, old.commits | {commit: parts}, old.writers | {writer: [first, number]})
+
+    _publish(spark, store, change)
+
+
+def write_metric_batch(records: DataFrame, store: str, index_name: str, batch_id: int, name: str | None = None) -> None:
+    """Write one batch of metric records; a write under a ``name`` that is already there changes nothing."""
+    _write_numbered(records, store, index_name, int(batch_id), name, 0, int(batch_id))
+
+
+def _write_numbered(
+    records: DataFrame, store: str, index_name: str, version: int, writer: str | None, number: int, first: int
 ) -> None:
-    """Write one batch of metric records; the same ``commit`` name replaces an earlier try."""
-    _write(
-        records.select(
-            F.lit(index_name).alias("index_name"),
-            F.lit(commit or f"bulk-{uuid.uuid4().hex}").alias("commit"),
-            F.lit(int(batch_id)).cast("long").alias("batch_id"),
-            "doc_id",
-            *RECORD_COLUMNS,
-        ),
-        store,
-    )
+    own = F.lit(index_name).alias("index_name"), F.lit(version).cast("long").alias("batch_id")
+    commit, parts = _write(records.select(*own, "doc_id", *RECORD_COLUMNS), store, (version, version))
+    _add(records.sparkSession, store, commit, parts, writer, number, first)
 
 
 def metric_sink(store: str, index_name: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts each micro-batch into ``index_name``.
 
-    Its commits are named ``stream-<checkpoint>-<first version>-<batch>``.
+    A retried micro-batch changes nothing.  A stream on a new checkpoint numbers its
+    versions above those already stored.
     """
-    stream = f"stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
-    first: list[int] = []
+    stream = f"stream-{index_name}-{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if not first:
-            spark = batch.sparkSession
-            known = commits(spark, store, index_name)
-            own = [int(name.split("-")[2]) for _, name in _all_commits(spark, store, index_name) if name.startswith(stream)]
-            if not own and known:
-                top = read_metric_store(spark, store, index_name).agg(F.max("batch_id")).first()[0]
-                own = [0 if top is None else top + 1]
-            first.append(own[0] if own else 0)
-        write_metric_batch(batch, store, index_name, first[0] + batch_id, f"{stream}-{first[0]}-{batch_id}")
+        known = read_manifest(batch.sparkSession, store)
+        first, last = known.writers.get(stream) or (known.next_version(index_name), -1)
+        if batch_id > last:
+            _write_numbered(batch, store, index_name, first + batch_id, stream, batch_id, first)
 
     return upsert
 
 
-def upsert_corrections(records: DataFrame, store: str, index_name: str, commit: str) -> None:
-    """Put corrected records above every version that ``index_name`` holds, under a ``commit`` name of their own.
+def upsert_corrections(records: DataFrame, store: str, index_name: str, name: str | None = None) -> None:
+    """Put corrected records above every version that ``index_name`` holds.
 
-    A repeated run replaces the commit and keeps its version number.  Correct only
-    windows that the stream has closed, since its later versions may rank lower.
+    Each correction is a commit of its own.  Give it a ``name`` to make it
+    retryable: a second write under that name changes nothing.  Correct only windows
+    that the stream has closed, since its later versions may rank higher.
     """
-    spark = records.sparkSession
-    stored = _read_commits(spark, store, commits(spark, store, index_name))
-    own = F.col("commit") == commit
-    found = stored.agg(F.max(F.when(own, F.col("batch_id"))).alias("own"), F.max("batch_id").alias("top")).first()
-    batch = found["own"] if found["own"] is not None else 0 if found["top"] is None else found["top"] + 1
-    write_metric_batch(records, store, index_name, batch, commit)
-
+    known = read_manifest(records.sparkSession, store)
+    if name is None or name not in known.writers:
+        write_metric_batch(records, store, index_name, known.next_version(index_name), name)
 
-def _all_commits(spark: SparkSession, store: str, target: str) -> list[tuple[str, str]]:
-    folders = _entries(spark, f"{store.rstrip('/')}/index_name={target}")
-    return [(target, f.removeprefix("commit=")) for f in folders]
 
-
-def write_metric_versions(versions: DataFrame, store: str, commit: str | None = None) -> None:
+def write_metric_versions(versions: DataFrame, store: str, name: str | None = None) -> None:
     """Add many metric versions (``index_name``, ``batch_id`` and record columns) as one commit.
 
-    Exact retries of a batch collapse to one row per (target, batch, doc_id).
-    Name the commit to make the whole write retryable.
+    Exact retries of a batch collapse to one row per (target, batch, doc_id).  A
+    write under a ``name`` that is already there changes nothing.
     """
     batches = versions.dropDuplicates(["index_name", "batch_id", "doc_id"]).select(*STORED_METRIC_COLUMNS)
-    ranged = batches.repartitionByRange("index_name", "window_start", "doc_id")
-    _write(ranged.withColumn("commit", F.lit(commit or f"bulk-{uuid.uuid4().hex}")), store)
+    commit, parts = _write(batches.repartitionByRange("index_name", "window_start", "doc_id"), store)
+    _add(versions.sparkSession, store, commit, parts, name, 0, 0)
 
 
-def _read_commits(spark: SparkSession, store: str, chosen: Sequence[tuple[str, str]]) -> DataFrame:
-    """All rows of some commits, with ``index_name`` and ``commit`` from the folder names."""
-    store = store.rstrip("/")
-    if not chosen:
-        empty = spark.createDataFrame([], STORED_SCHEMA)
-        return empty.withColumn("commit", F.lit(""))
-    paths = [f"{store}/index_name={t}/commit={c}" for t, c in chosen]
-    rows = spark.read.option("basePath", store).parquet(*paths)
-    return rows.select(*STORED_METRIC_COLUMNS, F.col("commit").cast("string"))
+def _read(spark: SparkSession, store: str, commits: Iterable[str]) -> DataFrame:
+    """All rows of some commits, with ``window_date`` from the folder names."""
+    paths = [f"{store.rstrip('/')}/commit={c}" for c in commits]
+    schema = f"{STORED_SCHEMA}, window_date string"
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, commit string").option("basePath", store).parquet(*paths).drop("commit")
+
+
+def read_metric_store(
+    spark: SparkSession, store: str, target: str | None = None, since: str | None = None, manifest: Manifest | None = None
+) -> DataFrame:
+    """Every version that the store holds, of one target or of all.
+
+    With ``since``, a day such as ``2026-05-04``, only windows that started on that
+    day or later; the folders of earlier days are not read.  An earlier ``manifest``
+    gives the store as it was then.
+    """
+    wanted = lambda name, part: target in (None, name) and (since is None or part.days[-1] >= since)
+    commits = (manifest or read_manifest(spark, store)).commits
+    rows = _read(spark, store, [c for c, parts in commits.items() if any(wanted(*p) for p in parts.items())])
+    if target is not None:
+        rows = rows.where(F.col("index_name") == target)
+    if since is not None:
+        rows = rows.where(F.col("window_date") >= since)
+    return rows.select(*STORED_METRIC_COLUMNS)
+
 
+def _replace(spark: SparkSession, store: str, commits: Sequence[str], rows: DataFrame) -> bool:
+    """Show ``rows`` in place of some commits; false if another compaction has replaced any of them meanwhile."""
+    commit, parts = _write(rows, store)
 
-def read_metric_store(spark: SparkSession, store: str, target: str | None = None) -> DataFrame:
-    """Every version that the store holds, of one target or of all."""
-    return _read_commits(spark, store, commits(spark, store, target)).drop("commit")
+    def change(old: Manifest) -> Manifest | None:
+        if not old.commits.keys() >= set(commits):
+            return None
+        left = {c: p for c, p in old.commits.items() if c not in commits}
+        return Manifest(old.number, left | ({commit: parts} if parts else {}), old.writers)
 
+    return _publish(spark, store, change)
 
-def compact_metric_store(spark: SparkSession, store: str, through: int | None = None) -> None:
+
+def compact_metric_store(spark: SparkSession, store: str, through: int | None = None) -> bool:
     """Merge the versions up to batch ``through`` (default: all) into one current record per ``doc_id``.
 
-    Later versions stay as they are, and so do commits written meanwhile.
+    Later versions stay as they are, and so do commits written meanwhile.  Returns
+    whether anything was merged; of two compactions at a time one merges nothing.
     """
-    store = store.rstrip("/")
-    seen = _read_commits(spark, store, commits(spark, store))
-    old = F.lit(True) if through is None else F.col("batch_id") <= int(through)
-    chosen = [tuple(r) for r in seen.where(old).select("index_name", "commit").distinct().collect()]
+    commits = read_manifest(spark, store).commits
+    within = lambda part: through is None or part.low <= int(through)
+    chosen = [c for c, parts in commits.items() if any(map(within, parts.values()))]
     if not chosen:
-        return
-    name = f"snapshot-{uuid.uuid4().hex}"
-    rows = _read_commits(spark, store, chosen).drop("commit")
-    snapshot = current_metrics(rows.where(old), "*").unionByName(rows.where(~old).distinct())
-    _write(snapshot.select(*STORED_METRIC_COLUMNS).withColumn("commit", F.lit(name)), store)
-    note = spark.createDataFrame(chosen, "index_name string, commit string").coalesce(1)
-    note.write.json(f"{store}/_merged/{name}")
+        return False
+    old = F.lit(True) if through is None else F.col("batch_id") <= int(through)
+    rows = _read(spark, store, chosen).select(*STORED_METRIC_COLUMNS)
+    kept = current_metrics(rows.where(old), "*").select(*STORED_METRIC_COLUMNS)
+    return _replace(spark, store, chosen, kept.unionByName(rows.where(~old).distinct()))
+
+
+def remove_metrics_before(spark: SparkSession, store: str, target: str, before: str, manifest: Manifest) -> bool:
+    """Remove the target's records whose window started before a time such as ``2026-05-04T02:00:00.000Z``.
+
+    Takes them out of the commits in ``manifest``; later ones stay as they are.
+    Returns false, with nothing removed, if these commits have been compacted since.
+    """
+    chosen = [c for c, parts in manifest.commits.items() if target in parts and parts[target].days[0] <= before[:10]]
+    rows = _read(spark, store, chosen).select(*STORED_METRIC_COLUMNS)
+    gone = F.coalesce((F.col("index_name") == target) & (F.col("window_start") < before), F.lit(False))
+    return rows.where(gone).isEmpty() or _replace(spark, store, chosen, rows.where(~gone))
 
 
 def current_metrics(versions: DataFrame, targets: str | Sequence[str] = ALL_TARGETS) -> DataFrame:
