@@ -9,6 +9,8 @@ code generation.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,12 +98,13 @@ def cast_field(field: Column, data_type: T.DataType) -> Column:
     return field
 
 
-def cast_fields(fields: Column | str, table: str = "task_events") -> list[Column]:
-    """One typed column per schema field, taken by position from an array of texts."""
+def cast_fields(fields: Column | str, table: str = "task_events", names: Collection[str] | None = None) -> list[Column]:
+    """A typed column per schema field, or per field in ``names``, taken by position from an array of texts."""
     arr = _col(fields)
     return [
         cast_field(F.get(arr, i), f.dataType).alias(f.name)
         for i, f in enumerate(trace_schema(table).fields)
+        if names is None or f.name in names
     ]
 
 

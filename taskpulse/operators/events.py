@@ -8,7 +8,7 @@ alike, since they are row-wise projections and filters, except
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,16 +42,21 @@ def parse_events(
     value: str = "value",
     table: str = "task_events",
     time_unit: str = "ms",
+    fields: Collection[str] | None = None,
 ) -> DataFrame:
     """Typed task events, one per record: decode, trim, split and cast by schema.
 
+    Name the ``fields`` that are needed; every other one would be cast in vain, as
+    Spark doesn't leave out columns of a parsed line by itself.  ``time`` always comes.
+
     ``keep`` names record columns carried through (the record key by
     default).  ``time_ts`` is the event time of ``time`` read as epoch
     milliseconds (or microseconds with ``time_unit="us"``).
     """
     keep = list(keep)
     split = records.select(*keep, split_fields(_line(value)).alias("_fields"))
-    typed = _as_rows(split, *keep, *cast_fields("_fields", table))
+    names = None if fields is None else {"time", *fields}
+    typed = _as_rows(split, *keep, *cast_fields("_fields", table, names))
     return typed.withColumn("time_ts", event_time("time", time_unit))
 
 

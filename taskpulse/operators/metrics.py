@@ -6,16 +6,19 @@ failure total, the failure rate, UTC window labels and the record key.  The
 same function runs on a batch frame (a backfill) and on a streaming frame
 (with a watermark, in update mode).
 
-The plan is a single shuffle: the sliding window expands each row into its
-windows, a partial hash aggregate combines them map-side, and one exchange on
-(window, keys) feeds the final aggregate.  The ratio is derived after the
-aggregate, so only counters travel.
+A batch counts each event once, in its pane: the stretch of one slide that it
+falls into.  Only these counts are repeated for the windows that hold the pane, so
+a busy group costs one row per pane and not one per event and window.  A stream
+can't aggregate twice in update mode, so there each event is repeated for its
+windows and combined before the one shuffle.  Ratios are derived after the
+aggregation, so only counters travel.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,8 +59,13 @@ def window_counts(
     time_col: str = "time_ts",
 ) -> DataFrame:
     """Event, FAIL, EVICT and KILL counts per (window, keys); ``window`` is a struct."""
-    win = F.window(time_col, size, slide or size)
-    return events.groupBy(win.alias("window"), *keys).agg(*event_counts())
+    slide = slide or size
+    whole_panes = slide != size and pd.Timedelta(size) % pd.Timedelta(slide) == pd.Timedelta(0)
+    if events.isStreaming or not whole_panes:
+        return events.groupBy(F.window(time_col, size, slide).alias("window"), *keys).agg(*event_counts())
+    panes = events.groupBy(F.window(time_col, slide).alias("pane"), *keys).agg(*event_counts())
+    windows = F.window(F.col("pane.start"), size, slide).alias("window")
+    return panes.groupBy(windows, *keys).agg(*(F.sum(c).alias(c) for c in COUNT_COLUMNS))
 
 
 def label_metrics(

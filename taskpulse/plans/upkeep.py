@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.operators.events import ARRIVAL_ORDER, parse_events
 from taskpulse.operators.lateness import late_window_metrics
-from taskpulse.operators.metrics import drop_unkeyed
+from taskpulse.operators.metrics import DEFAULT_KEYS, drop_unkeyed
 from taskpulse.operators.monitoring import hourly_totals
 from taskpulse.schemas import LIVE_TARGET
 from taskpulse.session import scratch_path
@@ -38,8 +38,8 @@ def repair_live_metrics(records: DataFrame, store: str, target: str = LIVE_TARGE
     """
     spark = records.sparkSession
     path = scratch_path(spark, "repaired")
-    typed = drop_unkeyed(parse_events(records, keep=ARRIVAL_ORDER), ["time_ts", "machine_ID", "job_ID"])
-    late_window_metrics(typed).write.parquet(path)
+    typed = parse_events(records, keep=ARRIVAL_ORDER, fields=["event_type", *DEFAULT_KEYS])
+    late_window_metrics(drop_unkeyed(typed, ["time_ts", *DEFAULT_KEYS])).write.parquet(path)
     repaired = spark.read.parquet(path)
     upsert_corrections(repaired, store, target)
     return repaired

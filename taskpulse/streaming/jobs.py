@@ -52,7 +52,7 @@ def streaming_failure_metrics(
     end, so a late line that repeats nothing still counts in its open windows.
     """
     keys = list(keys)
-    typed = parse_events(records, keep=["value"] if dedup_lines else [])
+    typed = parse_events(records, keep=["value"] if dedup_lines else [], fields=["event_type", *keys])
     kept = drop_unkeyed(typed, ["time_ts", *keys])
     if not dedup_lines:
         return label_metrics(window_counts(kept.withWatermark("time_ts", watermark), keys, size, slide), keys)

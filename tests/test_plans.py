@@ -1,8 +1,12 @@
 """Physical plans: one shuffle for the flagship, pruned scans, no Python in the hot path."""
 
+import re
+
+import pytest
+
 from taskpulse.operators.events import parse_events
 from taskpulse.operators.metrics import failure_metrics
-from taskpulse.plans import store_jobs, trace_jobs
+from taskpulse.plans import store_jobs, topic_jobs, trace_jobs
 from taskpulse.sources.tables import read_table
 
 
@@ -10,19 +14,41 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_flagship_has_one_exchange_and_no_python(spark, data_dir):
+def test_flagship_expands_counts_and_not_events(spark, data_dir):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         topic = read_table(spark, data_dir, "event_messages").repartition(16)
         text = plan(failure_metrics(parse_events(topic)))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # One exchange spreads the input; the aggregation adds exactly one more.
-    assert text.count("Exchange hashpartitioning") == 1
-    assert "Expand" in text and "HashAggregate" in text
+    # Read from the scan up: panes are counted before and after their exchange, then repeated for their windows.
+    steps = re.findall(r"Expand|HashAggregate|Exchange hashpartitioning", text)[::-1]
+    counted = ["HashAggregate", "Exchange hashpartitioning", "HashAggregate"]
+    assert steps == [*counted, "Expand", *counted]
     assert "Python" not in text and "BatchEvalPython" not in text and "ArrowEval" not in text
 
 
+@pytest.mark.parametrize("job, fields", [
+    (topic_jobs.backfill_failure_metrics, None),
+    (topic_jobs.failure_metrics_tumbling, {0, 2, 4, 5}),
+    (topic_jobs.failure_metrics_by_machine, {0, 4, 5}),
+    (topic_jobs.failure_metrics_by_job, {0, 2, 5}),
+    (topic_jobs.failure_metrics_by_user, {0, 5, 6}),
+    (topic_jobs.failure_metrics_by_priority, {0, 5, 8}),
+    (topic_jobs.dedup_failure_metrics, {0, 2, 4, 5}),
+    (topic_jobs.approx_distinct_tasks_per_window, {0, 2, 3}),
+    (topic_jobs.heavy_failing_jobs, {0, 2, 5}),
+])
+def test_topic_jobs_parse_only_the_fields_they_need(spark, small_dir, monkeypatch, job, fields):
+    if fields is None:  # The written result is read back, so look at what is written.
+        frames = []
+        monkeypatch.setattr(topic_jobs, "write_metric_batch", lambda df, *_: frames.append(df))
+        monkeypatch.setattr(topic_jobs, "read_metric_store", lambda *_: frames[0])
+        fields = {0, 2, 4, 5}
+    text = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert {int(k) for k in re.findall(r"_fields#\d+\[(\d+)\]", text)} == fields
+
+
 def test_scans_read_only_needed_columns(spark, data_dir):
     text = plan(trace_jobs.machine_cpi_profile(spark, data_dir))
     assert "ReadSchema: struct<machine_ID:bigint,cycles_per_instruction:float,memory_accesses_per_instruction:float>" in text
