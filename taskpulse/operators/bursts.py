@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskpulse.operators.lifecycle import in_span
-from taskpulse.operators.ordered import ordered_buckets, with_previous, with_running
+from taskpulse.operators.ordered import ordered_buckets, with_scan
 from taskpulse.schemas import FAILURE_CODES
 
 BURST_GAP_US = 300_000_000
@@ -25,15 +25,14 @@ def failure_burst_sessions(task_events: DataFrame, gap_us: int = BURST_GAP_US, b
     ).select("machine_ID", "time", "event_type", "job_ID")
     order = ("machine_ID", "time")
     t = ordered_buckets(rows, order, buckets)
-    t = with_previous(t, order, ["machine_ID", "time"])
-    starts = (
-        F.col("prev_machine_ID").isNull()
-        | (F.col("prev_machine_ID") != F.col("machine_ID"))
-        | ((F.col("time") - F.col("prev_time")) > gap_us)
-    )
-    t = with_running(t, order, starts.cast("long"), "_burst")
+
+    def starts(previous: Column, row: Column) -> Column:
+        same = (previous["machine_ID"] == row["machine_ID"]) & (row["time"] - previous["time"] <= gap_us)
+        return F.when(same, F.lit(0)).otherwise(F.lit(1))
+
+    t = with_scan(t, order, order, starts)
     t_ = F.col("event_type")
-    return t.groupBy("machine_ID", "_burst").agg(
+    return t.groupBy("machine_ID", "total").agg(
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
         F.count(F.lit(1)).alias("events"),
@@ -41,4 +40,4 @@ def failure_burst_sessions(task_events: DataFrame, gap_us: int = BURST_GAP_US, b
         F.count_if(t_ == 2).alias("evicts"),
         F.count_if(t_ == 5).alias("kills"),
         F.count_distinct("job_ID").alias("jobs"),
-    ).drop("_burst")
+    ).drop("total")

@@ -12,7 +12,7 @@ the bucket count) and is broadcast back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,57 +55,53 @@ def _summary_window() -> Window:
     return Window.orderBy(BUCKET)
 
 
-def with_position(t: DataFrame, order: Sequence[str], name: str = "seq") -> DataFrame:
-    """Add the 0-based global position in ``order``."""
-    sizes = t.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        BUCKET,
-        F.coalesce(
-            F.sum("_n").over(_summary_window().rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    local = t.withColumn("_rn", F.row_number().over(in_bucket(order)))
-    joined = local.join(F.broadcast(offsets), BUCKET)
-    return joined.withColumn(name, (F.col("_offset") + F.col("_rn") - 1).cast("long")).drop("_rn", "_offset")
+def with_scan(
+    t: DataFrame, order: Sequence[str], columns: Sequence[str], step: Callable[[Column, Column], Column] | None = None
+) -> DataFrame:
+    """Walk through the global order once, and add what each row needs to know of it.
 
+    - ``seq``: its position, from 0
+    - ``previous`` and ``following``: the ``columns`` of the rows beside it, null at the ends
+    - ``total``: the sum of ``step(previous, row)`` over all rows up to it, where ``row`` is its own ``columns``
 
-def with_next(t: DataFrame, order: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add the value of ``column`` on the next row in ``order`` (NULL on the last row)."""
-    w = in_bucket(order)
-    firsts = t.groupBy(BUCKET).agg(F.min_by(F.col(column), F.struct(*_order_exprs_cols(order))).alias("_first"))
-    following = firsts.select(
-        BUCKET,
-        F.first("_first").over(_summary_window().rowsBetween(1, 1)).alias("_next_first"),
+    What crosses buckets is one summary row per bucket for all of these together.
+    """
+    w, row = in_bucket(order), F.struct(*columns)
+    step = step or (lambda previous, row: F.lit(0))
+    zero = F.lit(0).cast("long")
+    local = t.withColumns(
+        {"_row": row, "_at": F.row_number().over(w), "previous": F.lag(row).over(w), "following": F.lead(row).over(w)}
     )
-    local = t.withColumn(name, F.lead(column).over(w)).withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
-    joined = local.join(F.broadcast(following), BUCKET)
-    return joined.withColumn(
-        name, F.when(F.col("_is_last"), F.col("_next_first")).otherwise(F.col(name))
-    ).drop("_is_last", "_next_first")
-
-
-def with_previous(t: DataFrame, order: Sequence[str], columns: Sequence[str], prefix: str = "prev_") -> DataFrame:
-    """Add ``prev_<column>`` from the previous row in ``order`` (NULL on the first row)."""
-    w = in_bucket(order)
-    lasts = t.groupBy(BUCKET).agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*_order_exprs_cols(order))).alias("_last")
+    inside = F.when(F.col("_at") > 1, step(F.col("previous"), F.col("_row")).cast("long")).otherwise(zero)
+    local = local.withColumn("_sum", F.sum(inside).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    buckets, earlier = _summary_window(), _summary_window().rowsBetween(Window.unboundedPreceding, -1)
+    ends = local.groupBy(BUCKET).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by("_row", "_at").alias("_first"),
+        F.max_by("_row", "_at").alias("_last"),
+        F.max_by("_sum", "_at").alias("_inside"),
     )
-    preceding = lasts.select(
+    ends = ends.withColumns({"_before": F.lag("_last").over(buckets), "_after": F.lead("_first").over(buckets)})
+    entry = step(F.col("_before"), F.col("_first")).cast("long")
+    edges = ends.select(
         BUCKET,
-        F.last("_last", ignorenulls=True)
-        .over(_summary_window().rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_prev_last"),
+        "_before",
+        "_after",
+        F.coalesce(F.sum("_n").over(earlier), zero).alias("_offset"),
+        (F.coalesce(F.sum("_inside").over(earlier), zero) + F.sum(entry).over(buckets)).alias("_carried"),
     )
-    local = t
-    for c in columns:
-        local = local.withColumn(prefix + c, F.lag(c).over(w))
-    local = local.withColumn("_is_first", F.lag(F.lit(1)).over(w).isNull())
-    joined = local.join(F.broadcast(preceding), BUCKET)
-    for c in columns:
-        joined = joined.withColumn(
-            prefix + c, F.when(F.col("_is_first"), F.col(f"_prev_last.{c}")).otherwise(F.col(prefix + c))
+    return (
+        local.join(F.broadcast(edges), BUCKET)
+        .withColumns(
+            {
+                "seq": F.col("_offset") + F.col("_at") - 1,
+                "previous": F.coalesce("previous", "_before"),
+                "following": F.coalesce("following", "_after"),
+                "total": F.col("_carried") + F.col("_sum"),
+            }
         )
-    return joined.drop("_is_first", "_prev_last")
+        .drop("_row", "_at", "_sum", "_before", "_after", "_offset", "_carried")
+    )
 
 
 def with_running(
@@ -134,13 +130,3 @@ def with_running(
         combined = F.greatest(F.col("_before"), F.col("_run"))
     return joined.withColumn(name, combined).drop("_v", "_run", "_before")
 
-
-def _order_exprs_cols(order: Sequence[str]) -> list[Column]:
-    # Struct of the order key used to find a bucket's first or last row.  Null
-    # order values sort first, as in the bucket order; the tie-break is unique.
-    parts = []
-    for c in order:
-        parts.append(F.col(c).isNotNull().alias(f"_nn_{c}"))
-        parts.append(F.col(c).alias(f"_v_{c}"))
-    parts.append(F.col(TIE))
-    return parts

@@ -9,11 +9,11 @@ as integers and divided once, so ``time_ms`` is exact for any rate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskpulse.functions.parsing import encode_line
-from taskpulse.operators.ordered import ordered_buckets, with_next, with_position, with_previous, with_running
+from taskpulse.operators.ordered import ordered_buckets, with_scan
 from taskpulse.schemas import column_names
 
 TRACE_ORDER = ("time", "job_ID", "task_index", "event_type", "machine_ID")
@@ -26,9 +26,8 @@ def trace_event_gaps(task_events: DataFrame, buckets: int | None = None) -> Data
     """Each trace row in trace order with its position and the gap to the next row."""
     rows = task_events.select(*TRACE_ORDER)
     t = ordered_buckets(rows, TRACE_ORDER, buckets)
-    t = with_position(t, TRACE_ORDER)
-    t = with_next(t, TRACE_ORDER, "time", "_next_time")
-    return t.select("seq", *TRACE_ORDER, (F.col("_next_time") - F.col("time")).alias("gap_us"))
+    t = with_scan(t, TRACE_ORDER, ["time"])
+    return t.select("seq", *TRACE_ORDER, (F.col("following.time") - F.col("time")).alias("gap_us"))
 
 
 def retime_events(
@@ -41,28 +40,23 @@ def retime_events(
     """Trace rows in trace order with ``seq`` and re-timed ``time_ms`` (epoch ms).
 
     The capped delay of a long gap is drawn from ``[1000, 2000]`` ms by a
-    hash of ``seed`` and the row position, so reruns agree.
+    hash of ``seed`` and the times around the gap, so reruns agree.
     """
     if not rate > 0:
         raise ValueError("rate must be positive")
-    t = ordered_buckets(task_events, TRACE_ORDER, buckets)
-    t = with_position(t, TRACE_ORDER)
-    t = with_previous(t, TRACE_ORDER, ["time"])
-    gap = F.col("time") - F.col("prev_time")
-    lo, hi = CAPPED_DELAY_MS
-    jitter = F.lit(lo) + F.pmod(F.xxhash64(F.lit(seed), F.col("seq")), F.lit(hi - lo + 1))
-    delay = (
-        F.when(F.col("prev_time").isNull(), F.lit(0))
-        .when(gap < 0, F.lit(0))
-        .when(gap <= MAX_STRETCHED_GAP_US, gap)
-        .otherwise(jitter)
-    )
-    t = with_running(t, TRACE_ORDER, delay.cast("long"), "_elapsed")
+
+    def delay(previous: Column, row: Column) -> Column:
+        gap = row["time"] - previous["time"]
+        lo, hi = CAPPED_DELAY_MS
+        drawn = F.lit(lo) + F.pmod(F.xxhash64(F.lit(seed), previous["time"], row["time"]), F.lit(hi - lo + 1))
+        return F.when(gap > MAX_STRETCHED_GAP_US, drawn).when(gap > 0, gap).otherwise(F.lit(0))
+
+    t = with_scan(ordered_buckets(task_events, TRACE_ORDER, buckets), TRACE_ORDER, ["time"], delay)
     if rate == 1.0:
-        time_ms = F.lit(start_ms) + F.col("_elapsed")
+        time_ms = F.lit(start_ms) + F.col("total")
     else:
-        time_ms = F.lit(start_ms) + F.floor(F.col("_elapsed") / F.lit(float(rate))).cast("long")
-    return t.withColumn("time_ms", time_ms.cast("long")).drop("prev_time", "_elapsed")
+        time_ms = F.lit(start_ms) + F.floor(F.col("total") / F.lit(float(rate))).cast("long")
+    return t.withColumn("time_ms", time_ms.cast("long")).drop("previous", "following", "total")
 
 
 def replay_lines(retimed: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Global-order helpers against a brute-force evaluation in Python."""
 
 import random
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from taskpulse.operators.ordered import ordered_buckets, with_next, with_position, with_previous, with_running
+from taskpulse.operators.ordered import ordered_buckets, with_running, with_scan
 
 
 def frame(spark):
@@ -25,18 +26,19 @@ def test_position_next_previous_running(spark):
     df, rows = frame(spark)
     order = ("t", "k")
     b = ordered_buckets(df, order, buckets=7)
-    out = with_position(b, order)
-    out = with_next(out, order, "t", "next_t")
-    out = with_previous(out, order, ["t"])
+    later = lambda previous, row: F.coalesce(row["t"] - previous["t"], F.lit(100))
+    out = with_scan(b, order, ["t"], later).withColumns({"next_t": F.col("following.t"), "prev_t": F.col("previous.t")})
     out = with_running(out, order, F.col("v"), "run")
     out = with_running(out, order, F.col("v"), "prior_max", how="max", inclusive=False)
-    got = sorted(out.select("seq", "t", "k", "next_t", "prev_t", "run", "prior_max").collect())
+    got = sorted(out.select("seq", "t", "k", "next_t", "prev_t", "run", "prior_max", "total").collect())
     expected = sorted(rows, key=key)
     assert [r.seq for r in got] == list(range(len(rows)))
     assert [(r.t, r.k) for r in got] == [(e[0], e[1]) for e in expected]
     for i, r in enumerate(got):
         assert r.next_t == (expected[i + 1][0] if i + 1 < len(expected) else None)
         assert r.prev_t == (expected[i - 1][0] if i > 0 else None)
+    steps = [100 if a is None or b is None else b - a for a, b in zip([None, *(e[0] for e in expected)], (e[0] for e in expected))]
+    assert [r.total for r in got] == list(accumulate(steps))
     # Equal keys may be ordered either way, so check running values at key-group ends.
     total, best = 0, None
     for i, e in enumerate(expected):

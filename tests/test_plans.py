@@ -6,6 +6,7 @@ import pytest
 
 from taskpulse.operators.events import parse_events
 from taskpulse.operators.metrics import failure_metrics
+from taskpulse.operators.timing import retime_events
 from taskpulse.plans import store_jobs, topic_jobs, trace_jobs
 from taskpulse.sources.tables import read_table
 
@@ -57,3 +58,9 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 def test_target_filter_reaches_the_scan(spark, data_dir):
     text = plan(store_jobs.machine_summary(spark, data_dir))
     assert "PushedFilters: [IsNotNull(index_name), EqualTo(index_name,task_events_metrics)]" in text
+
+
+def test_replay_scans_its_order_once(spark, small_dir):
+    text = plan(retime_events(trace_jobs.task_events(spark, small_dir), buckets=4))
+    # The rows are sorted once per branch, for their own values and for the summary of buckets that is joined to them.
+    assert text.count("BroadcastHashJoin") == 1 and len(re.findall(r"Exchange hashpartitioning\(_bucket", text)) <= 3
