@@ -25,6 +25,7 @@ ORACLE_SQL: dict[str, str] = {
     "heavy_failing_jobs": q.HEAVY_FAILING_JOBS_SQL,
     "upsert_metric_versions": s.UPSERT_METRIC_VERSIONS_SQL,
     "compact_metric_store": s.COMPACT_OLDER_VERSIONS_SQL,
+    "roll_up_metric_store": s.ROLL_UP_METRIC_STORE_SQL,
     "read_current_metrics": s.READ_CURRENT_METRICS_SQL,
     "count_metrics": s.COUNT_METRICS_SQL,
     "machine_summary": s.MACHINE_SUMMARY_SQL,

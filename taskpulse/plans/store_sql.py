@@ -132,3 +132,12 @@ WHERE machine_sd > 0 AND fail_rate > machine_mean + 3 * machine_sd"""
 
 COMPACT_OLDER_VERSIONS_SQL = """SELECT * FROM (SELECT DISTINCT * FROM metric_docs)
 QUALIFY batch_id > 5400 OR row_number() OVER (PARTITION BY index_name, doc_id, batch_id > 5400 ORDER BY batch_id DESC) = 1"""
+
+ROLL_UP_METRIC_STORE_SQL = f"""WITH {_LIVE},
+t AS (SELECT *, strptime(window_start, '%Y-%m-%dT%H:%M:%S.%gZ') AS s FROM cur WHERE window_start < '2026-05-04T02:00:00.000Z')
+SELECT machine_ID, job_ID, date_trunc('hour', s) AS hour_start, count(*) AS windows,
+       CAST(sum(total_events) AS BIGINT) AS total_events, CAST(sum(fail_count) AS BIGINT) AS fail_count,
+       CAST(sum(evict_count) AS BIGINT) AS evict_count, CAST(sum(kill_count) AS BIGINT) AS kill_count,
+       CAST(sum(total_fail_count) AS BIGINT) AS total_fail_count,
+       coalesce(sum(total_fail_count) / nullif(sum(total_events), 0), 0) AS fail_rate
+FROM t WHERE epoch_ms(s) % 120000 = 0 GROUP BY ALL"""

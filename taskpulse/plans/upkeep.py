@@ -15,6 +15,7 @@ from taskpulse.operators.metrics import DEFAULT_KEYS, drop_unkeyed
 from taskpulse.operators.monitoring import hourly_totals
 from taskpulse.schemas import LIVE_TARGET
 from taskpulse.session import scratch_path
+from taskpulse.sources.files import exists
 from taskpulse.sources.metrics_store import (
     current_records,
     read_manifest,
@@ -58,7 +59,7 @@ def roll_up_old_metrics(spark: SparkSession, store: str, totals: str, before: st
         hourly_totals(current_records(old, target)).write.parquet(path)
         hourly = spark.read.parquet(path)
         if not hourly.isEmpty():
-            last = _totals(spark, totals).agg(F.max("run")).first()[0] if _has_totals(spark, totals) else None
+            last = _totals(spark, totals).agg(F.max("run")).first()[0] if exists(spark, totals) else None
             run = F.lit(0 if last is None else last + 1).cast("long")
             hourly.withColumn("run", run).write.mode("append").parquet(totals)
         # If the store was compacted meanwhile, the next turn finds the same records in its snapshot.
@@ -66,11 +67,6 @@ def roll_up_old_metrics(spark: SparkSession, store: str, totals: str, before: st
             return
 
 
-def _has_totals(spark: SparkSession, totals: str) -> bool:
-    path = spark._jvm.org.apache.hadoop.fs.Path(totals)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
-
-
 def _totals(spark: SparkSession, totals: str) -> DataFrame:
     return spark.read.schema(TOTALS).parquet(totals)
 

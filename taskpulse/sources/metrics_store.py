@@ -34,11 +34,11 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskpulse.schemas import ALL_TARGETS, METRIC_COLUMNS, STORED_METRIC_COLUMNS
+from taskpulse.sources.files import entries, put_text, read_text
 
 RECORD_COLUMNS = [c for c in METRIC_COLUMNS if c != "doc_id"]
 STORED_SCHEMA = (
@@ -88,54 +88,20 @@ def target_filter(targets: str | Sequence[str], column: str = "index_name") -> C
     return cond
 
 
-def _entries(spark: SparkSession, path: str) -> list[str]:
-    """Names in the folder ``path``, on whatever file system it lies; none if it is missing."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not system.exists(folder):
-        return []
-    return [f.getPath().getName() for f in system.listStatus(folder)]
-
-
 def read_manifest(spark: SparkSession, store: str) -> Manifest:
     """The latest manifest of a store; an empty one for a new store."""
     folder = f"{store.rstrip('/')}/{MANIFESTS}"
-    numbers = [int(n) for n in _entries(spark, folder) if n.isdigit()]
+    numbers = [int(n) for n in entries(spark, folder) if n.isdigit()]
     if not numbers:
         return Manifest()
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{max(numbers):012d}")
-    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
-    try:
-        data = json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
+    data = json.loads(read_text(spark, f"{folder}/{max(numbers):012d}"))
     commits = {c: {t: Part(**part) for t, part in parts.items()} for c, parts in data["commits"].items()}
     return Manifest(data["number"], commits, data["writers"])
 
 
 def _put_manifest(spark: SparkSession, store: str, manifest: Manifest) -> bool:
     """Write a manifest under its number, unless another writer was first."""
-    fs, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
-    folder = fs.Path(f"{store.rstrip('/')}/{MANIFESTS}")
-    system = folder.getFileSystem(conf)
-    folder = system.makeQualified(folder)
-    draft, final = fs.Path(folder, f".{uuid.uuid4().hex}"), fs.Path(folder, f"{manifest.number:012d}")
-    out = system.create(draft, False)
-    try:
-        out.write(json.dumps(asdict(manifest)).encode())
-    finally:
-        out.close()
-    rename = getattr(fs, "Options$Rename")
-    never_replace = spark.sparkContext._gateway.new_array(rename, 1)
-    never_replace[0] = rename.NONE
-    try:
-        fs.FileContext.getFileContext(folder.toUri(), conf).rename(draft, final, never_replace)
-    except Py4JJavaError as error:
-        system.delete(draft, False)
-        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
-            return False
-        raise
-    return True
+    return put_text(spark, f"{store.rstrip('/')}/{MANIFESTS}/{manifest.number:012d}", json.dumps(asdict(manifest)))
 
 
 def _publish(spark: SparkSession, store: str, change: Callable[[Manifest], Manifest | None]) -> bool:
@@ -161,9 +127,9 @@ def _write(rows: DataFrame, store: str, versions: tuple[int, int] | None = None)
     dated.write.partitionBy("index_name", "window_date").parquet(path)
     days = {
         unquote(folder.removeprefix("index_name=")): sorted(
-            d.removeprefix("window_date=") for d in _entries(spark, f"{path}/{folder}") if d.startswith("window_date=")
+            d.removeprefix("window_date=") for d in entries(spark, f"{path}/{folder}") if d.startswith("window_date=")
         )
-        for folder in _entries(spark, path)
+        for folder in entries(spark, path)
         if folder.startswith("index_name=")
     }
     if versions is None and days:

@@ -61,11 +61,12 @@ def kafka_sink(servers: str, topic: str):
 def table_sink(folder: str, keep: Sequence[str] = ()):
     """A ``foreachBatch`` function appending each batch to a topic table, one folder per batch.
 
-    A retried batch overwrites its own folder, so no message lands twice.
+    A retried batch overwrites its own folder, so no message lands twice.  Returns
+    the number of messages.
     """
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*keep, "value").write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={int(batch_id)}")
+    def publish(batch: DataFrame, batch_id: int) -> int:
+        return publish_to_table(batch, f"{folder.rstrip('/')}/batch_id={int(batch_id)}", keep)
 
     return publish
 

@@ -29,11 +29,25 @@ from taskpulse.operators.metrics import (
 )
 from taskpulse.operators.ordered import ordered_buckets, with_running
 from taskpulse.schemas import LIVE_TARGET, column_names
+from taskpulse.sources.files import entries, put_text, read_text
 from taskpulse.sources.logs import lines_to_messages
 from taskpulse.sources.metrics_store import metric_sink
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Settings that keep window state in RocksDB on the executors' disks, and write only its changes to the checkpoint.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let streams started from now on keep more state than fits into memory.
+
+    A checkpoint stays with the kind of state that it began with.
+    """
+    for name, value in DISK_STATE.items():
+        spark.conf.set(name, value)
 
 
 def streaming_failure_metrics(
@@ -127,15 +141,42 @@ def start_publishing(
 ) -> StreamingQuery:
     """Start publishing log lines as unkeyed messages, counting the messages sent.
 
-    ``sink`` is a ``foreachBatch`` function such as ``kafka_sink`` or
-    ``table_sink``.  The count is the observed metric ``ingest``; see
-    ``batch_progress`` for its running total.
+    ``sink`` is a ``foreachBatch`` function such as ``kafka_sink`` or ``table_sink``.
+    ``published_messages`` gives the running total.
     """
-    messages = lines_to_messages(lines).observe("ingest", F.count(F.lit(1)).alias("messages"))
-    writer = messages.writeStream.foreachBatch(sink)
+    writer = lines_to_messages(lines).writeStream.foreachBatch(counted_sink(sink, checkpoint))
     return _start(writer, checkpoint, trigger, name)
 
 
+def _totals_folder(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}-messages"
+
+
+def counted_sink(sink, checkpoint: str):
+    """``sink`` with a running total of its messages, kept beside the checkpoint so that restarts go on from it.
+
+    A retried micro-batch replaces its own total.  A sink that returns the number of
+    messages it sent spares the job another count.
+    """
+    folder = _totals_folder(checkpoint)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        sent = sink(batch, batch_id)
+        earlier = published_messages(spark, checkpoint, before=batch_id)
+        total = earlier + (batch.count() if sent is None else sent)
+        put_text(spark, f"{folder}/{int(batch_id):012d}", str(total), replace=True)
+
+    return publish
+
+
+def published_messages(spark: SparkSession, checkpoint: str, before: int | None = None) -> int:
+    """Messages that the publishing job on this checkpoint has sent in all its runs, or in the micro-batches before one."""
+    folder = _totals_folder(checkpoint)
+    done = [n for n in entries(spark, folder) if n.isdigit() and (before is None or int(n) < before)]
+    return int(read_text(spark, f"{folder}/{max(done)}")) if done else 0
+
+
 def start_ingest_count(
     records: DataFrame,
     counts: str,
@@ -147,11 +188,10 @@ def start_ingest_count(
     """Start counting the messages of a topic per period of arrival, however late they come.
 
     Each micro-batch writes the new counts of the periods it touched under
-    ``counts``; ``ingest_totals`` reads them.  ``batch_progress`` gives the running
-    total while the job runs.  State holds one count per period.
+    ``counts``; ``ingest_totals`` reads them at any time.  State holds one count per
+    period.
     """
-    seen = records.observe("ingest", F.count(F.lit(1)).alias("messages"))
-    per = seen.groupBy(F.window("msg_ts", period).alias("w")).agg(F.count(F.lit(1)).alias("messages"))
+    per = records.groupBy(F.window("msg_ts", period).alias("w")).agg(F.count(F.lit(1)).alias("messages"))
     changed = per.select(F.col("w.start").alias("period_start"), "messages")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -172,21 +212,14 @@ def batch_progress(query: StreamingQuery) -> list[dict]:
     """What a query reports of its latest micro-batches, oldest first.
 
     Spark keeps the last ``spark.sql.streaming.numRecentProgressUpdates`` reports
-    (100 by default).  ``messages_so_far`` adds up the messages that a publishing
-    job sent in these batches; it is null for other jobs.
+    (100 by default).
     """
-    rows, total = [], None
-    for p in query.recentProgress:
-        ingest = (p.observedMetrics or {}).get("ingest")
-        if ingest is not None:
-            total = (total or 0) + int(ingest["messages"])
-        rows.append(
-            {
-                "batch_id": int(p.batchId),
-                "input_rows": int(p.numInputRows),
-                "rows_dropped_by_watermark": sum(int(s.numRowsDroppedByWatermark) for s in p.stateOperators),
-                "watermark": (p.eventTime or {}).get("watermark"),
-                "messages_so_far": total,
-            }
-        )
-    return rows
+    return [
+        {
+            "batch_id": int(p.batchId),
+            "input_rows": int(p.numInputRows),
+            "rows_dropped_by_watermark": sum(int(s.numRowsDroppedByWatermark) for s in p.stateOperators),
+            "watermark": (p.eventTime or {}).get("watermark"),
+        }
+        for p in query.recentProgress
+    ]

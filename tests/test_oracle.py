@@ -16,7 +16,7 @@ JOBS = {
     "replay_trace_to_metrics": replay_jobs.replay_trace_to_metrics,
     "compact_metric_store": store_jobs.compact_older_versions,
     **{n: getattr(store_jobs, n) for n in [
-        "upsert_metric_versions", "read_current_metrics", "count_metrics", "machine_summary",
+        "upsert_metric_versions", "roll_up_metric_store", "read_current_metrics", "count_metrics", "machine_summary",
         "top_machines", "recent_failures", "worst_windows", "browse_metrics", "fail_rate_series",
         "failure_count_series", "fail_rate_by_machine_job", "job_summary", "reconcile_metric_targets",
         "validate_metric_docs", "metric_version_history", "failure_anomaly_windows"]},
