@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from taskpulse.operators.ordered import ordered_buckets, with_running
 SLIDE_MS = 30_000
 SIZE_MS = 120_000
 WATERMARK_MS = 30_000
+# Window sizes and watermark delays to choose from, in seconds.
+SIZES_S = (60, 120, 300, 600)
+DELAYS_S = (0, 10, 30, 60, 120, 300, 600, 1800, 3600)
 
 
 def late_event_census(
@@ -69,3 +74,51 @@ def late_window_metrics(
     late = F.unix_millis("window.end") <= F.col("_m") - F.lit(watermark_ms)
     counts = placed.groupBy("window", *DEFAULT_KEYS).agg(*event_counts(), F.count_if(late).alias("late_events"))
     return label_metrics(counts.where("late_events > 0"), DEFAULT_KEYS, extra=["late_events"])
+
+
+def window_watermark_tradeoff(
+    kept: DataFrame, sizes_s: Sequence[int] = SIZES_S, delays_s: Sequence[int] = DELAYS_S, buckets: int | None = None
+) -> DataFrame:
+    """What each window size stores, and loses to late events at each watermark delay.
+
+    Takes the same events as ``late_event_census``; windows start every 30 seconds,
+    so sizes are multiples of that.  ``records`` are the groups of a window, machine
+    and job, dropped events included; ``dropped`` counts lost pairs of event and
+    window, ``short_records`` the groups that lose some of their events and
+    ``lost_records`` those that lose all.
+
+    Only events later than the end of their first window can be lost.  All others
+    are counted together before they are repeated for their windows.
+    """
+    t = ordered_buckets(kept.select(*ARRIVAL_ORDER, "time", *DEFAULT_KEYS), ARRIVAL_ORDER, buckets)
+    t = with_running(t, ARRIVAL_ORDER, F.col("time"), "_m", how="max", inclusive=False)
+    pane = F.floor(F.col("time") / SLIDE_MS).cast("long") * F.lit(SLIDE_MS)
+    late = F.when(F.col("_m") >= F.col("pane") + SLIDE_MS, F.col("_m"))
+    panes = t.withColumn("pane", pane).groupBy("pane", *DEFAULT_KEYS, late.alias("late_m")).agg(F.count(F.lit(1)).alias("n"))
+
+    ends = lambda size: F.transform(
+        F.sequence(F.lit(1), F.lit(size * 1000 // SLIDE_MS)),
+        lambda k: F.struct(F.lit(size).cast("long").alias("size_s"), (F.col("pane") + k * F.lit(SLIDE_MS)).alias("end")),
+    )
+    placed = panes.select("*", F.inline(F.concat(*(ends(int(size)) for size in sizes_s))))
+    lost = lambda delay: F.when(F.col("end") <= F.col("late_m") - delay * 1000, F.col("n")).otherwise(F.lit(0))
+    records = placed.groupBy("size_s", "end", *DEFAULT_KEYS).agg(
+        F.sum("n").alias("n"), *(F.sum(lost(delay)).alias(f"lost_{delay}") for delay in delays_s)
+    )
+    figures = lambda delay, gone: F.struct(
+        F.lit(delay).cast("long").alias("delay_s"),
+        F.sum(gone).alias("dropped"),
+        F.count_if((gone > 0) & (gone < F.col("n"))).alias("short_records"),
+        F.count_if(gone == F.col("n")).alias("lost_records"),
+    )
+    per_size = records.groupBy("size_s").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("n").alias("pairs"), F.array(*(figures(d, F.col(f"lost_{d}")) for d in delays_s)).alias("delays")
+    )
+    choices = kept.sparkSession.createDataFrame([(int(s), int(d)) for s in sizes_s for d in delays_s], "size_s long, delay_s long")
+    found = choices.join(per_size.select("size_s", "records", "pairs", F.inline("delays")), ["size_s", "delay_s"], "left")
+    none = F.lit(0).cast("long")
+    return found.select(
+        "size_s", "delay_s", F.coalesce("records", none).alias("records"), F.coalesce("dropped", none).alias("dropped"),
+        (F.col("dropped") / F.col("pairs")).alias("dropped_share"),
+        F.coalesce("short_records", none).alias("short_records"), F.coalesce("lost_records", none).alias("lost_records"),
+    )

@@ -22,6 +22,7 @@ ORACLE_SQL: dict[str, str] = {
     "dedup_failure_metrics": q.DEDUP_FAILURE_METRICS_SQL,
     "late_event_census": q.LATE_EVENT_CENSUS_SQL,
     "repair_late_windows": q.REPAIR_LATE_WINDOWS_SQL,
+    "window_watermark_tradeoff": q.WINDOW_WATERMARK_TRADEOFF_SQL,
     "heavy_failing_jobs": q.HEAVY_FAILING_JOBS_SQL,
     "upsert_metric_versions": s.UPSERT_METRIC_VERSIONS_SQL,
     "compact_metric_store": s.COMPACT_OLDER_VERSIONS_SQL,
@@ -71,5 +72,8 @@ ORACLE_SQL: dict[str, str] = {
     "schedule_capacity_as_of": t.SCHEDULE_CAPACITY_AS_OF_SQL,
     "evictions_by_attribute": t.EVICTIONS_BY_ATTRIBUTE_SQL,
     "machine_churn_series": t.MACHINE_CHURN_SERIES_SQL,
+    "cluster_load_series": t.CLUSTER_LOAD_SERIES_SQL,
+    "job_lost_work": t.JOB_LOST_WORK_SQL,
+    "cross_check_trace_tables": t.CROSS_CHECK_TRACE_TABLES_SQL,
     "job_event_series": t.JOB_EVENT_SERIES_SQL,
 }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.operators import events as ev
 from taskpulse.operators.lateness import late_event_census
+from taskpulse.operators.lateness import window_watermark_tradeoff as tradeoff
 from taskpulse.operators.metrics import DEFAULT_KEYS, drop_unkeyed, failure_metrics
 from taskpulse.plans.upkeep import repair_live_metrics
 from taskpulse.session import scratch_path
@@ -107,6 +108,12 @@ def late_events(spark: SparkSession, base: str) -> DataFrame:
     return late_event_census(kept)
 
 
+def window_watermark_tradeoff(spark: SparkSession, base: str) -> DataFrame:
+    """How many records each window size stores, and how much it loses at each watermark delay."""
+    typed = ev.parse_events(topic(spark, base), keep=ev.ARRIVAL_ORDER, fields=DEFAULT_KEYS)
+    return tradeoff(drop_unkeyed(typed, ["time_ts", *DEFAULT_KEYS]))
+
+
 def repair_late_windows(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Recompute every record that lost late events, and upsert it into the live target of ``store``.
 

@@ -178,3 +178,24 @@ late AS (
   GROUP BY ALL
 )
 SELECT metrics.*, late_events FROM metrics JOIN late USING (doc_id)"""
+
+WINDOW_WATERMARK_TRADEOFF_SQL = f"""WITH {typed_events_cte()},
+ranked AS (
+  SELECT machine_ID, job_ID, time, max(time) OVER (ORDER BY msg_ts, msg_partition, msg_offset
+                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM typed WHERE time_ts IS NOT NULL AND machine_ID IS NOT NULL AND job_ID IS NOT NULL
+),
+sizes AS (SELECT unnest([60, 120, 300, 600]) AS size_s),
+delays AS (SELECT unnest([0, 10, 30, 60, 120, 300, 600, 1800, 3600]) AS delay_s),
+pairs AS (
+  SELECT size_s, machine_ID, job_ID, m, (CAST(floor(time / 30000) AS BIGINT) - i) * 30000 + size_s * 1000 AS e
+  FROM ranked, sizes, range(20) o(i) WHERE i < size_s // 30
+),
+records AS (
+  SELECT size_s, delay_s, e, machine_ID, job_ID, count(*) AS n, count(*) FILTER (e <= m - delay_s * 1000) AS gone
+  FROM pairs, delays GROUP BY ALL
+)
+SELECT CAST(size_s AS BIGINT) AS size_s, CAST(delay_s AS BIGINT) AS delay_s, count(*) AS records,
+       CAST(sum(gone) AS BIGINT) AS dropped, sum(gone) / sum(n) AS dropped_share,
+       count(*) FILTER (gone > 0 AND gone < n) AS short_records, count(*) FILTER (gone = n) AS lost_records
+FROM records GROUP BY ALL"""

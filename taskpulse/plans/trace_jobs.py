@@ -13,6 +13,7 @@ from taskpulse.operators.bursts import failure_burst_sessions as bursts
 from taskpulse.operators.metrics import failure_metrics
 from taskpulse.operators.quality import validate_trace_tables as validate
 from taskpulse.operators.timing import replay_lines, replay_messages, retime_events, trace_event_gaps as gaps
+from taskpulse.operators import planning, references
 from taskpulse.schemas import TRACE_TABLES, TRACE_TIME_AFTER, column_names
 from taskpulse.session import scratch_path
 from taskpulse.sources.tables import read_table
@@ -186,6 +187,25 @@ def job_event_series(spark, base):
     return mc.job_event_series(_t(spark, base, "job_events"))
 
 
+def cluster_load_series(spark: SparkSession, base: str) -> DataFrame:
+    """Capacity, requests and use of the whole cluster per five minutes."""
+    return planning.cluster_load_series(_t(spark, base, "machine_events"), task_events(spark, base), _t(spark, base, "task_usage"))
+
+
+def job_lost_work(spark: SparkSession, base: str) -> DataFrame:
+    """CPU time per job, and the part of it lost to failures, evictions and kills."""
+    return planning.job_lost_work(_t(spark, base, "task_usage"), task_events(spark, base))
+
+
+def cross_check_trace_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Violations of each rule between the trace tables; the violating rows are written to a table."""
+    rules = references.broken_references({name: _t(spark, base, name) for name in TRACE_TABLES})
+    path = scratch_path(spark, "broken_references")
+    references.violating_rows(rules).write.partitionBy("rule").parquet(path)
+    written = spark.read.schema("row string, rule string").parquet(path)
+    return references.reference_report(rules, written)
+
+
 
 def task_failure_model(spark: SparkSession, base: str) -> DataFrame:
     """Held-out quality of a model predicting failed attempts from what is known at placement."""

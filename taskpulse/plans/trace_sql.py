@@ -292,3 +292,73 @@ REPLAY_TRACE_TO_METRICS_SQL = """SELECT machine_ID, job_ID, 4 * count(*) AS tota
        4 * count(*) FILTER (event_type IN (2, 3, 5)) AS total_fail_count,
        count(*) FILTER (event_type IN (2, 3, 5)) / count(*) AS fail_rate
 FROM task_events WHERE machine_ID IS NOT NULL GROUP BY machine_ID, job_ID"""
+
+# Machines in the cluster from one of their events to the next, with their latest known capacity.
+_PRESENT = """present AS (
+  SELECT * FROM (
+    SELECT machine_ID, time AS a, lead(time) OVER w AS b, removed,
+           last_value(cpu IGNORE NULLS) OVER w AS cpu, last_value(mem IGNORE NULLS) OVER w AS mem
+    FROM (SELECT machine_ID, time, max(event_type = 1) AS removed, max(CPUs) AS cpu, max(Memory) AS mem FROM machine_events GROUP BY ALL)
+    WINDOW w AS (PARTITION BY machine_ID ORDER BY time)
+  ) WHERE NOT removed
+)"""
+
+CLUSTER_LOAD_SERIES_SQL = f"""WITH {_PRESENT},
+periods AS (SELECT 600000000 + 300000000 * i AS p FROM range(36) r(i)),
+offered AS (
+  SELECT p, count(machine_ID) AS machines, coalesce(sum(CAST(cpu AS DOUBLE)), 0) AS cpu, coalesce(sum(CAST(mem AS DOUBLE)), 0) AS mem
+  FROM periods LEFT JOIN present ON a <= p AND (b IS NULL OR p < b) GROUP BY p
+),
+attempts AS (
+  SELECT s.time AS a, (SELECT min(e.time) FROM task_events e WHERE e.event_type BETWEEN 2 AND 6 AND e.time >= s.time
+                       AND e.job_ID = s.job_ID AND e.task_index = s.task_index AND e.machine_ID = s.machine_ID) AS b,
+         CPU_request AS cpu, memory_request AS mem
+  FROM (SELECT DISTINCT * FROM task_events WHERE event_type = 1 AND machine_ID IS NOT NULL) s
+),
+measured AS (
+  SELECT start_time AS a, end_time AS b, CPU_rate AS cpu, canonical_memory_usage AS mem
+  FROM (SELECT DISTINCT * FROM task_usage) WHERE end_time > start_time
+),
+shares AS (
+  SELECT p, kind, cpu, mem, greatest(0, least(coalesce(b, p + 300000000), p + 300000000) - greatest(a, p)) / 300000000 AS share
+  FROM periods, (SELECT 'asked' AS kind, * FROM attempts UNION ALL SELECT 'used', * FROM measured)
+  WHERE a < p + 300000000
+),
+loads AS (
+  SELECT p, sum(cpu * share) FILTER (kind = 'asked') AS asked_cpu, sum(mem * share) FILTER (kind = 'asked') AS asked_mem,
+         sum(cpu * share) FILTER (kind = 'used') AS used_cpu, sum(mem * share) FILTER (kind = 'used') AS used_mem
+  FROM shares GROUP BY p
+)
+SELECT CAST(p AS BIGINT) AS period_start, machines, cpu AS cpu_capacity, mem AS memory_capacity,
+       coalesce(asked_cpu, 0) AS cpu_requested, coalesce(asked_mem, 0) AS memory_requested,
+       coalesce(used_cpu, 0) AS cpu_used, coalesce(used_mem, 0) AS memory_used
+FROM offered LEFT JOIN loads USING (p)"""
+
+JOB_LOST_WORK_SQL = """WITH work AS (
+  SELECT job_ID, coalesce(CAST(CPU_rate AS DOUBLE) * (end_time - start_time) / 1000000, 0) AS cpu,
+         (SELECT arg_min(e.event_type, (e.time, -e.event_type)) FROM task_events e WHERE e.event_type BETWEEN 2 AND 6
+          AND e.time >= u.end_time AND e.job_ID = u.job_ID AND e.task_index = u.task_index AND e.machine_ID = u.machine_ID) AS outcome
+  FROM (SELECT DISTINCT * FROM task_usage) u WHERE end_time > start_time
+),
+jobs AS (
+  SELECT job_ID, sum(cpu) AS cpu_seconds, coalesce(sum(cpu) FILTER (outcome = 3), 0) AS fail_cpu_seconds,
+         coalesce(sum(cpu) FILTER (outcome = 2), 0) AS evict_cpu_seconds, coalesce(sum(cpu) FILTER (outcome = 5), 0) AS kill_cpu_seconds
+  FROM work GROUP BY job_ID
+)
+SELECT *, (fail_cpu_seconds + evict_cpu_seconds + kill_cpu_seconds) / nullif(cpu_seconds, 0) AS lost_share FROM jobs"""
+
+CROSS_CHECK_TRACE_TABLES_SQL = f"""WITH {_PRESENT}
+SELECT 'task_job' AS rule, count(*) AS checked, count(*) FILTER (job_ID NOT IN (SELECT job_ID FROM job_events)) AS violations FROM task_events
+UNION ALL
+SELECT 'task_machine', count(*), count(*) FILTER (NOT EXISTS (
+         SELECT 1 FROM present p WHERE p.machine_ID = t.machine_ID AND a <= t.time AND (b IS NULL OR t.time < b)))
+FROM task_events t WHERE event_type = 1 AND machine_ID IS NOT NULL
+UNION ALL
+SELECT 'usage_task', count(*), count(*) FILTER (NOT EXISTS (
+         SELECT 1 FROM task_events e WHERE e.event_type = 1 AND e.job_ID = u.job_ID AND e.task_index = u.task_index
+         AND e.machine_ID = u.machine_ID AND e.time <= u.start_time))
+FROM task_usage u
+UNION ALL
+SELECT 'constraint_task', count(*), count(*) FILTER ((job_ID, task_index) NOT IN (SELECT (job_ID, task_index) FROM task_events)) FROM task_constraints
+UNION ALL
+SELECT 'attribute_machine', count(*), count(*) FILTER (machine_ID NOT IN (SELECT machine_ID FROM machine_events)) FROM machine_attributes"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from taskpulse.functions.columns import is_failure, time_label
 from taskpulse.operators.events import RECORD_KEYS, classify_records, parse_events
 from taskpulse.operators.metrics import (
     DEFAULT_KEYS,
@@ -34,6 +35,7 @@ from taskpulse.sources.logs import lines_to_messages
 from taskpulse.sources.metrics_store import metric_sink
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
+ALERT_SCHEMA = "machine_ID long, window_start string, window_end string, failures long"
 #: Settings that keep window state in RocksDB on the executors' disks, and write only its changes to the checkpoint.
 DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -102,6 +104,60 @@ def start_failure_metrics(
     return _start(writer, checkpoint, trigger, name)
 
 
+def alert_sink(alerts: str):
+    """A ``foreachBatch`` function that appends the alerts which no earlier micro-batch has raised."""
+    alerts = alerts.rstrip("/")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        found = batch.persist()
+        try:
+            oldest = found.agg(F.min("window_start")).first()[0]
+            if oldest is None:
+                return
+            new = found
+            if entries(spark, alerts):
+                # A window still open now began no earlier than these, so older alerts need not be read.
+                raised = spark.read.schema(f"{ALERT_SCHEMA}, batch_id long").parquet(alerts)
+                raised = raised.where((F.col("batch_id") < batch_id) & (F.col("window_start") >= oldest))
+                new = found.join(raised, ["machine_ID", "window_start"], "left_anti")
+            new.select(found.columns).write.mode("overwrite").parquet(f"{alerts}/batch_id={int(batch_id)}")
+        finally:
+            found.unpersist()
+
+    return append
+
+
+def start_failure_alerts(
+    records: DataFrame,
+    alerts: str,
+    checkpoint: str,
+    min_failures: int = 3,
+    size: str = WINDOW_SIZE,
+    watermark: str = WATERMARK,
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Start naming machines whose tasks fail ``min_failures`` times within one tumbling window.
+
+    An alert is appended under ``alerts`` by the micro-batch that reaches the number,
+    once per machine and window, also over restarts; ``read_alerts`` reads them.
+    State holds one count per machine and open window with failures.
+    """
+    typed = drop_unkeyed(parse_events(records, keep=[], fields=["event_type", *DEFAULT_KEYS]), ["time_ts", *DEFAULT_KEYS])
+    failed = typed.withWatermark("time_ts", watermark).where(is_failure())
+    counts = failed.groupBy(F.window("time_ts", size).alias("w"), "machine_ID").agg(F.count(F.lit(1)).alias("failures"))
+    reached = counts.where(F.col("failures") >= min_failures).select(
+        "machine_ID", time_label(F.col("w.start")).alias("window_start"), time_label(F.col("w.end")).alias("window_end"), "failures"
+    )
+    return _start(reached.writeStream.outputMode("update").foreachBatch(alert_sink(alerts)), checkpoint, trigger, name)
+
+
+def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
+    """Every alert that ``start_failure_alerts`` has raised; none before the first."""
+    return spark.read.schema(ALERT_SCHEMA).parquet(alerts) if entries(spark, alerts) else spark.createDataFrame([], ALERT_SCHEMA)
+
+
 def landing_sink(landed: str, quarantined: str):
     """A ``foreachBatch`` function writing typed rows and quarantined rows of each batch."""
     typed_columns = [*RECORD_KEYS, *column_names("task_events"), "time_ts"]

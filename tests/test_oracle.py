@@ -11,7 +11,8 @@ JOBS = {
         "parse_task_events", "quarantine_malformed_events", "backfill_failure_metrics",
         "failure_metrics_tumbling", "failure_metrics_by_machine", "failure_metrics_by_job",
         "failure_metrics_by_user", "failure_metrics_by_priority", "dedup_topic_messages",
-        "dedup_failure_metrics", "heavy_failing_jobs", "repair_late_windows"]},
+        "dedup_failure_metrics", "heavy_failing_jobs", "repair_late_windows",
+        "window_watermark_tradeoff"]},
     "late_event_census": topic_jobs.late_events,
     "replay_trace_to_metrics": replay_jobs.replay_trace_to_metrics,
     "compact_metric_store": store_jobs.compact_older_versions,
@@ -28,7 +29,7 @@ JOBS = {
         "machine_usage_series", "machine_utilization", "memory_over_request", "job_resource_usage",
         "usage_by_outcome", "machine_cpi_profile", "machine_state_current", "machine_attributes_current",
         "machine_downtime", "failures_by_platform", "schedule_capacity_as_of", "evictions_by_attribute",
-        "machine_churn_series", "job_event_series"]},
+        "machine_churn_series", "job_event_series", "cluster_load_series", "job_lost_work", "cross_check_trace_tables"]},
 }
 
 # Float columns of 32 bits compare to fewer places.
