@@ -75,5 +75,6 @@ ORACLE_SQL: dict[str, str] = {
     "cluster_load_series": t.CLUSTER_LOAD_SERIES_SQL,
     "job_lost_work": t.JOB_LOST_WORK_SQL,
     "cross_check_trace_tables": t.CROSS_CHECK_TRACE_TABLES_SQL,
+    "constraint_eligible_machines": t.CONSTRAINT_ELIGIBLE_MACHINES_SQL,
     "job_event_series": t.JOB_EVENT_SERIES_SQL,
 }

@@ -13,7 +13,7 @@ from taskpulse.operators.bursts import failure_burst_sessions as bursts
 from taskpulse.operators.metrics import failure_metrics
 from taskpulse.operators.quality import validate_trace_tables as validate
 from taskpulse.operators.timing import replay_lines, replay_messages, retime_events, trace_event_gaps as gaps
-from taskpulse.operators import planning, references
+from taskpulse.operators import constraints, planning, references
 from taskpulse.schemas import TRACE_TABLES, TRACE_TIME_AFTER, column_names
 from taskpulse.session import scratch_path
 from taskpulse.sources.tables import read_table
@@ -197,6 +197,11 @@ def job_lost_work(spark: SparkSession, base: str) -> DataFrame:
     return planning.job_lost_work(_t(spark, base, "task_usage"), task_events(spark, base))
 
 
+def constraint_eligible_machines(spark: SparkSession, base: str) -> DataFrame:
+    """How many machines met all placement constraints of each constrained task."""
+    return constraints.constraint_eligible_machines(*(_t(spark, base, n) for n in ("task_constraints", "machine_attributes", "machine_events")))
+
+
 def cross_check_trace_tables(spark: SparkSession, base: str) -> DataFrame:
     """Violations of each rule between the trace tables; the violating rows are written to a table."""
     rules = references.broken_references({name: _t(spark, base, name) for name in TRACE_TABLES})

@@ -362,3 +362,28 @@ UNION ALL
 SELECT 'constraint_task', count(*), count(*) FILTER ((job_ID, task_index) NOT IN (SELECT (job_ID, task_index) FROM task_events)) FROM task_constraints
 UNION ALL
 SELECT 'attribute_machine', count(*), count(*) FILTER (machine_ID NOT IN (SELECT machine_ID FROM machine_events)) FROM machine_attributes"""
+
+CONSTRAINT_ELIGIBLE_MACHINES_SQL = f"""WITH {_PRESENT},
+held AS (
+  SELECT * FROM (
+    SELECT machine_ID, attribute_name, v, deleted, time AS a, lead(time) OVER (PARTITION BY machine_ID, attribute_name ORDER BY time) AS b
+    FROM (SELECT machine_ID, attribute_name, time, bool_or(attribute_deleted) AS deleted,
+                 max(attribute_value) FILTER (attribute_deleted = (SELECT bool_or(x.attribute_deleted) FROM machine_attributes x
+                   WHERE x.machine_ID = m.machine_ID AND x.attribute_name = m.attribute_name AND x.time = m.time)) AS v
+          FROM machine_attributes m GROUP BY ALL)
+  ) WHERE NOT deleted
+),
+asked AS (SELECT DISTINCT job_ID, task_index, time, comparison_operator AS op, attribute_name, attribute_value AS want FROM task_constraints),
+met AS (
+  SELECT q.*, p.machine_ID, h.v,
+         CASE op WHEN 0 THEN CASE WHEN want IS NULL THEN h.machine_ID IS NULL ELSE h.v = want END
+                 WHEN 1 THEN CASE WHEN want IS NULL THEN h.machine_ID IS NOT NULL ELSE h.v IS DISTINCT FROM want END
+                 WHEN 2 THEN TRY_CAST(h.v AS BIGINT) < TRY_CAST(want AS BIGINT)
+                 ELSE TRY_CAST(h.v AS BIGINT) > TRY_CAST(want AS BIGINT) END AS fits
+  FROM asked q LEFT JOIN present p ON p.a <= q.time AND (p.b IS NULL OR q.time < p.b)
+  LEFT JOIN held h ON h.machine_ID = p.machine_ID AND h.attribute_name = q.attribute_name AND h.a <= q.time AND (h.b IS NULL OR q.time < h.b)
+),
+machines AS (
+  SELECT job_ID, task_index, time, machine_ID, count(*) AS n, coalesce(bool_and(coalesce(fits, false)), false) AS fits FROM met GROUP BY ALL
+)
+SELECT job_ID, task_index, time, max(n) AS constraints, count(machine_ID) FILTER (fits) AS eligible_machines FROM machines GROUP BY ALL"""

@@ -29,7 +29,8 @@ JOBS = {
         "machine_usage_series", "machine_utilization", "memory_over_request", "job_resource_usage",
         "usage_by_outcome", "machine_cpi_profile", "machine_state_current", "machine_attributes_current",
         "machine_downtime", "failures_by_platform", "schedule_capacity_as_of", "evictions_by_attribute",
-        "machine_churn_series", "job_event_series", "cluster_load_series", "job_lost_work", "cross_check_trace_tables"]},
+        "machine_churn_series", "job_event_series", "cluster_load_series", "job_lost_work", "cross_check_trace_tables",
+        "constraint_eligible_machines"]},
 }
 
 # Float columns of 32 bits compare to fewer places.
