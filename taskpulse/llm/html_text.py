@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,7 +49,12 @@ IMPLIED = {
     **dict.fromkeys(("input", "select", "textarea"), ({"select"}, set())),
 }
 SCOPES = frozenset("table td th caption button".split())
-INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
+NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)\b", re.I)
+#: Input fields that show no text of theirs, and what buttons say by themselves.
+TEXTLESS = frozenset("checkbox color file hidden image password radio range".split())
+BUTTONS = {"submit": "Submit", "reset": "Reset"}
+MOST_SPANNED = 1000
 SPACE = re.compile(r"[ \t\n\r\f]+")
 WIDEST_COLUMN = 40
 #: Newer versions of the parser know by themselves that tags in a text field are text.
@@ -82,19 +88,50 @@ class Flow:
         return "".join(self.parts)
 
 
-def aligned(rows: list[list[str]]) -> str:
+class Cell(NamedTuple):
+    text: str
+    columns: int = 1
+    rows: int = 1
+
+
+def placed(rows: list[list[Cell]]) -> list[dict[int, Cell]]:
+    """The cells of each row by column, past those that cells of earlier rows reach into."""
+    taken: dict[int, int] = {}
+    found = []
+    for row in rows:
+        column, own, reach = 0, {}, {}
+        for cell in row:
+            while taken.get(column):
+                column += 1
+            own[column] = cell
+            reach.update(dict.fromkeys(range(column, column + cell.columns), cell.rows))
+            column += cell.columns
+        taken = {k: n - 1 for k, n in (taken | reach).items() if n > 1}
+        found.append(own)
+    return found
+
+
+def aligned(rows: list[list[Cell]]) -> str:
     """Rows of cells in columns; a cell of several lines makes its row as high, and wide cells don't stretch a column."""
-    widths: list[int] = []
-    split = [[cell.split("\n") for cell in row] for row in rows]
-    for row in split:
-        widths += [0] * (len(row) - len(widths))
-        for k, cell in enumerate(row):
-            widths[k] = max([widths[k], *(len(x) for x in cell if len(x) <= WIDEST_COLUMN)])
+    grid = [row for row in placed(rows) if any(cell.text for cell in row.values())]
+    widths: defaultdict[int, int] = defaultdict(int)
+    for row in grid:
+        for k, cell in row.items():
+            if cell.columns == 1:
+                widths[k] = max([widths[k], *(len(x) for x in cell.text.split("\n") if len(x) <= WIDEST_COLUMN)])
+    starts = [0]
+    for k in range(max((k + c.columns for row in grid for k, c in row.items()), default=0)):
+        starts.append(starts[-1] + widths[k] + 2)
     made = []
-    for row in split:
-        for k in range(max(map(len, row), default=0)):
-            cells = (cell[k] if k < len(cell) else "" for cell in row)
-            made.append("  ".join(c.ljust(w) for c, w in zip(cells, widths)).rstrip())
+    for row in grid:
+        split = {k: cell.text.split("\n") for k, cell in row.items()}
+        for n in range(max(map(len, split.values()))):
+            line, end = "", 0
+            for k, cell in split.items():
+                # A cell wider than its columns moves the rest of its line.
+                line += " " * (starts[k] - end) + (cell[n] if n < len(cell) else "").ljust(starts[k + row[k].columns] - starts[k] - 2)
+                end = starts[k + row[k].columns] - 2
+            made.append(line.rstrip())
     return "\n".join(made)
 
 
@@ -123,19 +160,55 @@ class Choices:
         return "".join(chosen or [text for text, _, off in self.options if not off][:1])
 
 
+class Element(NamedTuple):
+    tag: str
+    hides: bool
+    #: Whether text around the element is invisible, which text inside can be exempt from.
+    veiled_before: bool
+    #: Only the summary of closed details is shown.
+    closed: bool
+    spans: tuple[int, int]
+
+
+def _span(value: str | None) -> int:
+    return min(MOST_SPANNED, max(1, int(value))) if value and re.fullmatch(r"\s*[0-9]{1,9}\s*", value) else 1
+
+
 class PageText(HTMLParser):
+    """Reads a page that is fed whole; what its end cuts off, such as a tag or a comment, is no text."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[Element] = []
         #: Where in ``open`` the elements of each name are.
         self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.hidden = 0
+        self.veiled = False
         self.pre = 0
+        self.pre_begins = False
         self.flows = [Flow()]
-        self.tables: list[list[list[str]]] = []
+        self.tables: list[list[list[Cell]]] = []
         self.lists: list[int | None] = []
         self.selects: list[Choices] = []
 
+    def _whole(self, end: int) -> int:
+        return len(self.rawdata) if end < 0 else end
+
+    def parse_starttag(self, i: int) -> int:
+        return self._whole(super().parse_starttag(i))
+
+    def parse_endtag(self, i: int) -> int:
+        return self._whole(super().parse_endtag(i))
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        return self._whole(super().parse_comment(i, report))
+
+    def parse_html_declaration(self, i: int) -> int:
+        return self._whole(super().parse_html_declaration(i))
+
+    def parse_pi(self, i: int) -> int:
+        return self._whole(super().parse_pi(i))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEADERS:
             self._end_head()
@@ -150,13 +223,18 @@ class PageText(HTMLParser):
         given = dict(attrs)
         hides = tag in HIDDEN or self._hides(tag, given)
         self.places[tag].append(len(self.open))
-        self.open.append((tag, hides))
+        closed = tag == "details" and "open" not in given
+        self.open.append(Element(tag, hides, self.veiled, closed, (_span(given.get("colspan")), _span(given.get("rowspan")))))
         self.hidden += hides
+        visibility = VISIBILITY.search(given.get("style") or "")
+        if visibility or (self.places["svg"] and given.get("visibility")):
+            self.veiled = (visibility[1] if visibility else given["visibility"]).lower() != "visible"
         if tag == "textarea" and not KNOWS_LITERAL:
             self.set_cdata_mode(tag)
         if self.hidden:
             return
         self._space(tag)
+        self.pre_begins = tag == "pre"
         if tag == "pre":
             self.pre += 1
         elif tag in ("ul", "ol", "menu"):
@@ -196,20 +274,22 @@ class PageText(HTMLParser):
             return False  # A chosen option shows even if the list leaves it out.
         if tag in HIDDEN_IN and self.places[HIDDEN_IN[tag]]:
             return True
-        if (tag == "svg" or self.places["svg"]) and (given.get("display") == "none" or given.get("visibility") in ("hidden", "collapse")):
+        if (tag == "svg" or self.places["svg"]) and given.get("display") == "none":
             return True
-        return "hidden" in given or bool(INVISIBLE.search(given.get("style") or ""))
+        if (tag == "dialog" and "open" not in given) or (tag != "summary" and self.open and self.open[-1].closed):
+            return True
+        return "hidden" in given or bool(NOT_DISPLAYED.search(given.get("style") or ""))
 
     def _box(self, text: str) -> None:
         """Text of a form element, which stands apart from the words around it."""
-        if text:
+        if text and not self.veiled:
             self.flows[-1].space = True
             self.flows[-1].add(text)
             self.flows[-1].space = True
 
     def _end_head(self) -> None:
         """Close a head that nothing inside is open in, as its end tag can be left out."""
-        if self.open and self.open[-1][0] == "head":
+        if self.open and self.open[-1].tag == "head":
             self._close()
 
     def _void(self, tag: str, given: dict[str, str | None]) -> None:
@@ -218,6 +298,10 @@ class PageText(HTMLParser):
             flow.lines(min(2, flow.gap + 1))
         elif tag == "hr":
             flow.lines(1)
+        elif tag == "input" and "hidden" not in given and not NOT_DISPLAYED.search(given.get("style") or ""):
+            kind = (given.get("type") or "text").strip().lower()
+            if kind not in TEXTLESS:
+                self._box(given.get("value") or BUTTONS.get(kind, ""))
 
     def _space(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -239,20 +323,21 @@ class PageText(HTMLParser):
                 self._close()
 
     def _close(self) -> None:
-        tag, hides = self.open.pop()
+        tag, hides, self.veiled, _, spans = self.open.pop()
         self.places[tag].pop()
         if not self.hidden:
             if tag in ("td", "th") and self.tables:
-                self.tables[-1][-1].append(self.flows.pop().text())
+                self.tables[-1][-1].append(Cell(self.flows.pop().text(), *spans))
             elif tag == "table":
-                rows = [r for r in self.tables.pop() if any(r)]
-                if rows:
+                text = aligned(self.tables.pop())
+                if text:
                     self.flows[-1].lines(2)
-                    self.flows[-1].add(aligned(rows))
+                    self.flows[-1].add(text)
             elif tag in ("ul", "ol", "menu"):
                 self.lists.pop()
             elif tag == "pre":
                 self.pre -= 1
+                self.flows[-1].gap = 0
             elif tag == "li":
                 self.flows[-1].prefix = ""
             elif tag == "option" and self.selects:
@@ -268,15 +353,14 @@ class PageText(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip(" \t\n\r\f"):
             self._end_head()
-        if self.hidden:
+        if self.hidden or self.veiled or (self.open and self.open[-1].closed):
             return
-        if self.open and self.open[-1][0] == "textarea":
+        if self.open and self.open[-1].tag == "textarea":
             self._box((data if KNOWS_LITERAL else unescape(data)).strip("\r\n"))
             return
         flow = self.flows[-1]
         if self.pre:
-            if data.strip("\r\n"):
-                flow.add(data.strip("\r\n"))
+            self._preformatted(flow, data.replace("\r\n", "\n").replace("\r", "\n"))
             return
         words = SPACE.sub(" ", data)
         if words.startswith(" ") and not flow.gap:
@@ -285,6 +369,15 @@ class PageText(HTMLParser):
             flow.add(words.strip(" "))
             flow.space = words.endswith(" ")
 
+    def _preformatted(self, flow: Flow, data: str) -> None:
+        """Text with its own line ends, but for one right after the start tag and those at the end."""
+        if self.pre_begins:
+            data, self.pre_begins = data.removeprefix("\n"), False
+        text = data.rstrip("\n")
+        if text:
+            flow.add(text)
+        flow.gap += len(data) - len(text)
+
     def result(self) -> str:
         self.close()
         if self.cdata_elem == "textarea":

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -271,3 +272,26 @@ def test_formulas_drawings_and_forms_show_their_text():
     assert visible_text("Size<select>no<option disabled>no<option>M<option>L</select>now") == "Size M now"
     assert visible_text("<select><option>no<option selected hidden>Pick  one<optgroup label=no><option>no</select>") == "Pick one"
     assert visible_text("<select multiple><optgroup label=Fruit><option>pear<option hidden>no<option label=fig>no</select>") == "Fruit\npear\nfig"
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<pre><span>line1</span>\n<span>line2</span></pre>", "line1\nline2"),
+    ("a<pre>\n  x\r\n\n\n<b>y</b>\n    z\n\n</pre>b", "a\n\n  x\n\n\ny\n    z\n\nb"),
+    ("<table><tr><td colspan=2>wide one<td>c<tr><td>1<td>2<td>3</table>", "wide one  c\n1  2  3"),
+    ("<table><tr><td rowspan=2>side<td>a<tr><td>b<tr><td>x<td>y</table>", "side  a\n      b\nx     y"),
+    ("<div style='visibility:hidden'>no<b style='visibility: visible'>yes</b>no</div>", "yes"),
+    ("<div style='display:none'>no<b style='visibility: visible'>no</b></div>", ""),
+    ("<form><input type=submit><input type=button value=Go><input value=typed><input type=hidden value=no></form>", "Submit Go typed"),
+    ("<dialog>no</dialog><dialog open>yes</dialog>", "yes"),
+    ("<details>no<summary>More</summary>no<p>no</details><details open><summary>Less</summary>yes</details>", "More\nLess\nyes"),
+    ("seen<!-- a comment without end <p>no", "seen"), ("seen<a href='x' no", "seen"),
+])
+def test_layout_and_visibility(html, text):
+    assert visible_text(html) == text
+
+
+@pytest.mark.parametrize("piece", ["<!--", "<a ", "</a ", "<!x ", "<? ", "<b>", "<", "<td>", "<a href='", "&", "<!-- -", "<pre>\n"])
+def test_time_grows_with_the_page(piece):
+    start = time.process_time()
+    visible_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 10
