@@ -41,12 +41,12 @@ def entry_intervals(changes: DataFrame) -> DataFrame:
 
     ``kind`` is ``domain`` or ``url``.  An addition holds until the next change
     of the same entry in the same list; ``valid_to`` is null while it lasts.  Of
-    changes at the same time a removal wins.  Changes with a null part count for
-    nothing.
+    changes at the same time a removal wins.  Changes with a part that is null, or a
+    time that is none, count for nothing.
     """
     value = F.when(F.col("kind") == "url", plain_url(F.col("value"))).otherwise(F.lower(F.trim(F.trim("value"), F.lit("."))))
     named = changes.select(
-        "list_name", F.concat("kind", F.lit(":"), value).alias("entry"), "added", F.col("changed_at").cast("timestamp").alias("valid_from")
+        "list_name", F.concat("kind", F.lit(":"), value).alias("entry"), "added", F.col("changed_at").try_cast("timestamp").alias("valid_from")
     ).dropna()
     times = named.groupBy("list_name", "entry", "valid_from").agg(F.min("added").alias("added"))
     later = F.lead("valid_from").over(Window.partitionBy("list_name", "entry").orderBy("valid_from"))
@@ -57,11 +57,11 @@ def judge_captures(captures: DataFrame, changes: DataFrame, url_col: str = "url"
     """Add ``blocked_by``: the sorted names of the lists that covered each capture when it was fetched.
 
     It is empty for captures that no list covered then, and for those without a
-    URL or a time.  Intervals and captures meet by entry and month, so an entry
+    URL or a valid time.  Intervals and captures meet by entry and month, so an entry
     with a long history is spread over its months.
     """
     rows = captures.drop("blocked_by")
-    asked = rows.select(F.col(url_col).cast("string").alias("_url"), F.col(time_col).cast("timestamp").alias("_at")).dropna().distinct()
+    asked = rows.select(F.col(url_col).cast("string").alias("_url"), F.col(time_col).try_cast("timestamp").alias("_at")).dropna().distinct()
     month = lambda c: F.year(c) * 12 + F.month(c)
     wanted = asked.select("_url", "_at", month("_at").alias("month"), F.explode(lookup_keys(F.col("_url"))).alias("entry"))
     span = asked.agg(F.min("_at").alias("first"), F.max("_at").alias("last")).first()
@@ -75,6 +75,6 @@ def judge_captures(captures: DataFrame, changes: DataFrame, url_col: str = "url"
         .groupBy("_url", "_at")
         .agg(F.sort_array(F.collect_set("list_name")).alias("_lists"))
     )
-    same = (F.col(url_col).cast("string") == F.col("_url")) & (F.col(time_col).cast("timestamp") == F.col("_at"))
+    same = (F.col(url_col).cast("string") == F.col("_url")) & (F.col(time_col).try_cast("timestamp") == F.col("_at"))
     lists = F.coalesce("_lists", F.array().cast("array<string>")).alias("blocked_by")
     return rows.join(hits, same, "left").select(*(rows[c] for c in rows.columns), lists)

@@ -8,7 +8,9 @@ revisit records without a payload.  Records are written with fresh headers.
 from __future__ import annotations
 
 import zlib
+from base64 import b32encode
 from collections.abc import Iterator
+from hashlib import sha1
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -113,10 +115,12 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 at = body + int(head["Content-Length"])
                 kind = head["WARC-Type"]
                 payload = data[data.index(b"\r\n\r\n", body) + 4 : at] if kind == "response" else None
+                digest, size = head["WARC-Payload-Digest"].removeprefix("sha1:"), int(head["WARC-Payload-Length"])
+                if payload is not None and (size != len(payload) or digest != b32encode(sha1(payload).digest()).decode()):
+                    raise ValueError(f"the payload of {head['WARC-Record-ID']} is damaged")
                 rows.append((
                     number(head["WARC-Record-ID"]), head.get("WARC-Target-URI"), kind, number(head.get("WARC-Refers-To")),
-                    head["WARC-Payload-Digest"].removeprefix("sha1:"), int(head["WARC-Payload-Length"]),
-                    payload,
+                    digest, size, payload,
                 ))
                 at += len(END)
             columns = zip(*rows) if rows else [()] * len(names)
@@ -124,7 +128,10 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of archives that ``write_archives`` made; revisits have a null payload."""
+    """The records of archives that ``write_archives`` made; revisits have a null payload.
+
+    A payload that differs from the length or digest in its header stops the job.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
     schema = "id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
     return files.mapInArrow(_parsed, schema)

@@ -19,7 +19,7 @@ from taskpulse.llm.byte_pair import decode_texts, encode_texts
 from taskpulse.llm.fuzzy_hash import fingerprint_report, fingerprints, likeness, spliced
 from taskpulse.llm.html_text import extract_text, visible_text
 from taskpulse.llm.language_model import backoff_scores
-from taskpulse.llm.mixing import FairShares, in_mixed_order, mix_sources, size_weights, with_written_place
+from taskpulse.llm.mixing import fair_schedule, in_mixed_order, mix_sources, size_weights, with_written_place
 from taskpulse.llm.neighbours import nearest_vectors, search_block
 from taskpulse.llm.quality import line_features, line_marginals, score_quality, train_quality_model
 from taskpulse.llm.queries import default_tokenizer
@@ -83,21 +83,37 @@ def test_scores_equal_plain_counting(spark, none):
     assert backoff_scores(none).count() == 0
 
 
-def test_fair_shares_stay_within_a_block():
-    for seed in range(60):
+def owed(blocks, weights, time):
+    """What each source is owed by then, by halving the virtual time in which sources advance at their weights."""
+    low, high = 0.0, float((blocks / weights).max())
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (middle, high) if np.minimum(blocks, weights * middle).sum() < time else (low, middle)
+    return np.minimum(blocks, weights * high)
+
+
+def test_every_slot_is_less_than_a_block_from_what_is_owed():
+    for seed in range(25):
         rng = np.random.default_rng(seed)
-        blocks = rng.integers(1, 300, int(rng.integers(1, 20)))
-        shares = FairShares(blocks, rng.random(len(blocks)) + 0.01, stretch=int(rng.choice([7, 100, 5000])))
+        blocks = rng.integers(1, 120, int(rng.integers(1, 15)))
+        weights = rng.random(len(blocks)) + 0.01 if seed % 3 else np.full(len(blocks), 0.1)
         given = np.zeros(len(blocks), int)
-        for mark in range(len(shares.marks) - 1):
-            begin, end = shares.placed(mark), shares.placed(mark + 1)
-            for n, (source, block, slot, release, due) in enumerate(shares.plan(mark), start=1):
-                assert block == given[source] and slot == given.sum() and release <= slot < due
-                given[source] += 1
-                assert np.abs(given - begin - (end - begin) * n / (end - begin).sum()).max() < 1
+        for slot, (source, block, release, due) in enumerate(zip(*fair_schedule(blocks, weights))):
+            assert block == given[source] and release <= slot < due
+            given[source] += 1
+            assert np.abs(given - owed(blocks, weights, slot + 1)).max() < 1 + 1e-5
         assert (given == blocks).all()
 
 
+def test_any_number_of_sources_can_be_mixed(spark):
+    rows = spark.range(300_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'big', string(id)) AS source", "1 AS unit")
+    mixed = mix_sources(rows, size_weights(rows))
+    figures = mixed.agg(F.count_distinct("doc_id"), F.count(F.lit(1)), F.max("mix_slot")).first()
+    assert figures[0] == figures[1] == 300_000 and mixed.columns[:3] == rows.columns
+    # The one large source weighs as little as its root beside 200,000 single rows.
+    assert mixed.where(f"mix_slot < {figures[2] // 4} AND source = 'big'").count() < 1000
+
+
 def test_mix_places_every_row_once(spark, docs, none):
     mixed = mix_sources(docs, size_weights(docs), block_rows=2)
     assert sorted(r.doc_id for r in mixed.collect()) == list(range(len(TEXTS)))
@@ -169,12 +185,22 @@ def test_archives_hold_each_payload_once(spark):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), empty, "2026-01-01T00:00:00Z")
 
 
+def test_damaged_payloads_are_noticed(spark, tmp_path):
+    path = scratch_path(spark, "archives")
+    write_archives(spark.createDataFrame([(1, "u", "payload")], "page_id long, url string, html string"), path, "2026-01-01T00:00:00Z")
+    content = gzip.decompress(spark.read.format("binaryFile").load(path).first().content)
+    # Deliberately damaged for the test: one letter of the payload is another.
+    (tmp_path / "damaged.gz").write_bytes(gzip.compress(content.replace(b"payload\r", b"paiload\r")))
+    with pytest.raises(Exception, match="damaged"):
+        read_archives(spark, str(tmp_path)).collect()
+
+
 def test_urls_are_judged_as_of_fetch_time(spark):
     changes = spark.createDataFrame(
         [
             ("ads", "domain", "Bad.example", True, "2026-01-10"), ("ads", "domain", "bad.example", False, "2026-03-01"),
             ("ads", "domain", "bad.example", True, "2026-05-01"), ("pages", "url", "https://ok.example/x#top", True, "2026-01-01"),
-            ("ads", "domain", None, True, "2026-01-01"),
+            ("ads", "domain", None, True, "2026-01-01"), ("ads", "domain", "ok.example", True, "some day"),
         ],
         "list_name string, kind string, value string, added boolean, changed_at string",
     )
@@ -182,6 +208,7 @@ def test_urls_are_judged_as_of_fetch_time(spark):
         ("http://bad.example/", "2026-01-09", []), ("http://bad.example/", "2026-01-10", ["ads"]), ("http://user@WWW.bad.example:80/a?b", "2026-02-28", ["ads"]),
         ("http://bad.example", "2026-03-01", []), ("http://bad.example", "2027-01-01", ["ads"]), ("http://notbad.example/", "2026-02-01", []),
         ("http://ok.example/x", "2026-02-01", ["pages"]), ("http://ok.example/x/y", "2026-02-01", []), (None, "2026-02-01", []), ("http://bad.example/", None, []), ("", "2026-02-01", []),
+        ("http://bad.example/", "no time", []),
     ]
     rows = spark.createDataFrame([(i, u, t, "own") for i, (u, t, _) in enumerate(cases)], "id int, url string, fetched_at string, entry string")
     got = {r.id: r.blocked_by for r in judge_captures(rows, changes).collect()}
