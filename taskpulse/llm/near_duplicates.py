@@ -1,11 +1,13 @@
-"""Near-duplicate documents by common prefixes of MinHash signatures.
+"""Near-duplicate documents by a forest of MinHash prefix trees.
 
 Every text becomes its set of word shingles and a MinHash signature.  Several
-orders of the signatures each start at other hash functions.  A region of an
-order is all texts with the same prefix, of one length however crowded the
-region is, so a link is found as surely in a crowd as elsewhere.  Texts of a
-region whose signatures agree well enough form families, and inside a family the
-full shingle sets decide every link.
+orders of the signatures each start at other hash functions.  Sorted by an order,
+texts with a long common prefix lie side by side, as leaves below one branch of a
+prefix tree.  How long a prefix must be depends on the region: where few texts
+share a short one, all of them are candidates for each other, and where many do,
+the prefix grows.  It stops at ``DEPTHS[-1]``, so a link is found in a crowd too.
+Candidates whose signatures agree well enough form families, and inside a family
+the full shingle sets decide every link.
 
 Copies with equal sets are one text throughout, and regions or families beyond
 a fixed size are worked on as pairs of blocks, so no task holds an unbounded
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +30,9 @@ from taskpulse.llm.shingles import mix, shingle_sets
 from taskpulse.llm.tables import joined, releasing, runs, stored
 
 ORDERS = 20
-#: Hash functions of an order, and how many of them make its prefix; the others sharpen the comparison of signatures.
+#: Hash functions of an order, and how many of them can make a common prefix; the others sharpen the comparison of signatures.
 ORDER_FUNCTIONS = 8
-PREFIX = 6
+DEPTHS = (4, 5, 6)
 FUNCTIONS = ORDERS * ORDER_FUNCTIONS
 REGION_ROWS = 512
 FAMILY_ROWS = 2048
@@ -59,20 +62,24 @@ def _signatures(size: int):
                 names.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                 least.append(minhash(own))
             values = np.array(least, np.uint32).reshape(-1, ORDERS, ORDER_FUNCTIONS)
-            terms = values[:, :, :PREFIX].astype(np.uint64) * _PLACES[:, :PREFIX]
-            prefixes = mix(terms.sum(axis=2) + _PLACES[:, 0] * np.uint64(PREFIX)).view(np.int64)
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(prefixes.ravel()), ORDERS).cast(pa.list_(pa.int64()))
+            sums = np.cumsum(values.astype(np.uint64) * _PLACES, axis=2)
+            lists = []
+            for depth in DEPTHS:
+                prefixes = mix(sums[:, :, depth - 1] + _PLACES[:, 0] * np.uint64(depth)).view(np.int64)
+                lists.append(pa.FixedSizeListArray.from_arrays(pa.array(prefixes.ravel()), ORDERS).cast(pa.list_(pa.int64())))
             low = values.reshape(-1, FUNCTIONS).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(counts, pa.int64()), pa.array(names, pa.binary())]
-                + [pa.array([row.tobytes() for row in low], pa.binary()), lists],
-                ["id", "n_shingles", "set_hash", "signature", "prefixes"],
+                + [pa.array([row.tobytes() for row in low], pa.binary()), *lists],
+                ["id", "n_shingles", "set_hash", "signature", *BRANCHES],
             )
 
     return work
 
 
-_SIGNATURE_SCHEMA = "id long, n_shingles long, set_hash binary, signature binary, prefixes array<long>"
+#: Per depth, the columns that name a text's branch in each order.
+BRANCHES = [f"depth_{depth}" for depth in DEPTHS]
+_SIGNATURE_SCHEMA = "id long, n_shingles long, set_hash binary, signature binary, " + ", ".join(f"{b} array<long>" for b in BRANCHES)
 
 
 def _blocks(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
@@ -87,10 +94,17 @@ def _blocks(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
 
 
 def _regions(texts: DataFrame) -> DataFrame:
-    """``(task, id)``: texts that share a prefix in some order; every two of them share a task."""
-    rows = texts.select("id", F.explode("prefixes").alias("prefix"))
-    sizes = rows.groupBy("prefix").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    return _blocks(rows.join(sizes, "prefix"), "prefix", F.ceil(F.col("rows") / REGION_ROWS)).select("task", "id")
+    """``(task, id)``: texts below the same branch of some order, no deeper than they need to be; every two of them share a task."""
+    rows = texts.select("id", F.inline(F.arrays_zip(*BRANCHES)))
+    found = []
+    for branch in BRANCHES:
+        sizes = rows.groupBy(branch).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+        sized = rows.join(sizes, branch)
+        crowded = F.col("rows") > REGION_ROWS
+        here = sized if branch == BRANCHES[-1] else sized.where(~crowded)
+        found.append(_blocks(here.select("id", branch, "rows"), branch, F.ceil(F.col("rows") / REGION_ROWS)).select("task", "id"))
+        rows = sized.where(crowded).drop("rows", branch)
+    return reduce(DataFrame.unionByName, found)
 
 
 def _alike(least: float):
