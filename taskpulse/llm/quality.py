@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from taskpulse.llm.shingles import slices, text_bytes, word_hashes
 from taskpulse.llm.tables import releasing
 
+#: The most labelled texts to learn from, and the most characters that each may have.
 SAMPLE_DOCS = 4000
+SAMPLE_CHARS = 1 << 16
 STEPS = 150
 TRAINING_RUN = 64
 
@@ -179,9 +181,10 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-    sample_docs: int = SAMPLE_DOCS,
+    sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS,
 ) -> QualityModel | None:
-    """Fit the field on at most ``sample_docs`` labelled documents, chosen by a hash of their ids.
+    """Fit the field on at most ``sample_docs`` labelled documents, chosen by a hash of their ids, but for texts
+    longer than ``sample_chars``.
 
     Labels are 1 for good and 0 for bad; others count for nothing.  Without both
     kinds there is no model.
@@ -190,6 +193,7 @@ def train_quality_model(
     known = known.groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).cast("long").alias("label"))
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(sample_docs)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(chosen), "id")
+    texts = texts.where(F.coalesce(F.length("text"), F.lit(0)) <= sample_chars)
     rows = texts.select(F.col("id").cast("long").alias("id"), "label", "text").mapInArrow(
         releasing(_sampled), "id long, label long, features binary, sizes binary"
     ).collect()
