@@ -36,6 +36,7 @@ DEPTHS = (4, 5, 6)
 FUNCTIONS = ORDERS * ORDER_FUNCTIONS
 REGION_ROWS = 512
 FAMILY_ROWS = 2048
+CLASS_PLACES = 16
 FAMILY_SHINGLES = 1 << 20
 
 _random = np.random.default_rng(7)
@@ -194,8 +195,12 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = stored(texts.mapInArrow(releasing(_signatures(size)), _SIGNATURE_SCHEMA), "signatures")
     known = signed.where("id IS NOT NULL AND n_shingles > 0")
-    classes = known.groupBy("set_hash").agg(F.min("id").alias("class_id"))
-    members = stored(known.select("id", "set_hash").join(classes, "set_hash").select("id", "class_id").distinct(), "classes")
+    # Copies with equal sets may be a large part of all texts, so each class is joined to them in several places.
+    place = F.pmod(F.xxhash64("id"), F.lit(CLASS_PLACES)).alias("place")
+    classes = known.groupBy("set_hash").agg(F.min("id").alias("class_id"), F.max("id").alias("last")).where("last > class_id")
+    classes = classes.select("set_hash", "class_id", F.explode(F.expr(f"sequence(0L, {CLASS_PLACES - 1}L)")).alias("place"))
+    own = known.select("id", "set_hash", place).join(classes, ["set_hash", "place"], "left")
+    members = stored(own.select("id", F.coalesce("class_id", "id").alias("class_id")).distinct(), "classes")
     firsts = members.where("id = class_id").select("id").distinct()
     distinct = known.join(firsts, "id", "left_semi")
 
