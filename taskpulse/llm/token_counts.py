@@ -19,6 +19,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -238,6 +239,12 @@ class PrefixCounter:
         return np.concatenate(found).astype(">u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def _counter(definition: str) -> PrefixCounter:
+    """The counter that a worker keeps for its next partitions, with at most ``KNOWN_CHARS`` of words."""
+    return PrefixCounter(definition)
+
+
 def prefix_counts(docs: DataFrame, tokenizer: str, text_col: str = "text", counts_col: str = "prefix_tokens") -> DataFrame:
     """Replace the text by ``prefix_tokens``: the exact token count of each of its prefixes.
 
@@ -255,7 +262,7 @@ def prefix_counts(docs: DataFrame, tokenizer: str, text_col: str = "text", count
     names = [c for c in rest.columns if c != text_col]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(shared.value)
+        counter = _counter(shared.value)
         for batch in batches:
             texts, others = batch.column(batch.schema.get_field_index(text_col)), batch.select(names)
             first, found, size = 0, [], 0
