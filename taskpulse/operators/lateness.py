@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from taskpulse.operators.events import ARRIVAL_ORDER
 from taskpulse.operators.metrics import DEFAULT_KEYS, event_counts, label_metrics
-from taskpulse.operators.ordered import ordered_buckets, with_running
+from taskpulse.operators.ordered import BUCKET, ordered_buckets, with_running
+from taskpulse.session import tasks_for
 
 SLIDE_MS = 30_000
 SIZE_MS = 120_000
@@ -17,6 +18,10 @@ WATERMARK_MS = 30_000
 # Window sizes and watermark delays to choose from, in seconds.
 SIZES_S = (60, 120, 300, 600)
 DELAYS_S = (0, 10, 30, 60, 120, 300, 600, 1800, 3600)
+# Events are repeated for each of their windows; this many pairs of event and window share a task.
+TASK_PAIRS = 1_440_000
+# Windows that end in the same hour are counted in the same task.
+HOUR_MS = 3_600_000
 
 
 def late_event_census(
@@ -88,21 +93,27 @@ def window_watermark_tradeoff(
     ``lost_records`` those that lose all.
 
     Only events later than the end of their first window can be lost.  All others
-    are counted together before they are repeated for their windows.
+    are counted together before they are repeated for their windows.  Counts are dealt
+    by key and hour before that, so the repeated rows are never shuffled.
     """
-    t = ordered_buckets(kept.select(*ARRIVAL_ORDER, "time", *DEFAULT_KEYS), ARRIVAL_ORDER, buckets)
-    t = with_running(t, ARRIVAL_ORDER, F.col("time"), "_m", how="max", inclusive=False)
+    ordered = ordered_buckets(kept.select(*ARRIVAL_ORDER, "time", *DEFAULT_KEYS), ARRIVAL_ORDER, buckets)
+    per_event = sum(int(size) * 1000 // SLIDE_MS for size in sizes_s)
+    tasks = tasks_for(ordered.count() * per_event, TASK_PAIRS, kept.sparkSession)
+    t = with_running(ordered, ARRIVAL_ORDER, F.col("time"), "_m", how="max", inclusive=False)
     pane = F.floor(F.col("time") / SLIDE_MS).cast("long") * F.lit(SLIDE_MS)
     late = F.when(F.col("_m") >= F.col("pane") + SLIDE_MS, F.col("_m"))
-    panes = t.withColumn("pane", pane).groupBy("pane", *DEFAULT_KEYS, late.alias("late_m")).agg(F.count(F.lit(1)).alias("n"))
+    panes = t.withColumn("pane", pane).groupBy(BUCKET, "pane", *DEFAULT_KEYS, late.alias("late_m")).agg(F.count(F.lit(1)).alias("n"))
+    hour = lambda end: F.floor(end / HOUR_MS).cast("long")
+    last = F.col("pane") + F.lit(int(max(sizes_s, default=0)) * 1000)
+    dealt = panes.withColumn("hour", F.explode(F.sequence(hour(F.col("pane") + SLIDE_MS), hour(last)))).repartition(tasks, "hour", *DEFAULT_KEYS)
 
     ends = lambda size: F.transform(
         F.sequence(F.lit(1), F.lit(size * 1000 // SLIDE_MS)),
         lambda k: F.struct(F.lit(size).cast("long").alias("size_s"), (F.col("pane") + k * F.lit(SLIDE_MS)).alias("end")),
     )
-    placed = panes.select("*", F.inline(F.concat(*(ends(int(size)) for size in sizes_s))))
+    placed = dealt.select("*", F.inline(F.concat(*(ends(int(size)) for size in sizes_s)))).where(hour(F.col("end")) == F.col("hour"))
     lost = lambda delay: F.when(F.col("end") <= F.col("late_m") - delay * 1000, F.col("n")).otherwise(F.lit(0))
-    records = placed.groupBy("size_s", "end", *DEFAULT_KEYS).agg(
+    records = placed.groupBy("hour", "size_s", "end", *DEFAULT_KEYS).agg(
         F.sum("n").alias("n"), *(F.sum(lost(delay)).alias(f"lost_{delay}") for delay in delays_s)
     )
     figures = lambda delay, gone: F.struct(

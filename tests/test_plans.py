@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from taskpulse.operators import lateness
 from taskpulse.operators.events import parse_events
 from taskpulse.operators.metrics import failure_metrics
 from taskpulse.operators.timing import retime_events
@@ -64,3 +65,24 @@ def test_replay_scans_its_order_once(spark, small_dir):
     text = plan(retime_events(trace_jobs.task_events(spark, small_dir), buckets=4))
     # The rows are sorted once per branch, for their own values and for the summary of buckets that is joined to them.
     assert text.count("BroadcastHashJoin") == 1 and len(re.findall(r"Exchange hashpartitioning\(_bucket", text)) <= 3
+
+
+def arrivals(spark, count):
+    """Task events over several hours, made up for these tests, some of them late."""
+    return spark.range(count).selectExpr(
+        "id AS msg_offset", "0L AS msg_partition", "timestamp_millis(id * 9000) AS msg_ts", "id * 9000 - if(id % 7 = 0, 400000, 0) AS time",
+        "timestamp_millis(id * 9000 - if(id % 7 = 0, 400000, 0)) AS time_ts", "3L AS event_type", "id % 5 AS machine_ID", "id % 3 AS job_ID",
+    )
+
+
+def dealt_tasks(df) -> int:
+    """The largest number of tasks that a step of the plan deals its rows to by key."""
+    return max((int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", plan(df))), default=0)
+
+
+def test_window_choice_takes_more_tasks_for_more_events(spark, monkeypatch):
+    usual = {tuple(r) for r in lateness.window_watermark_tradeoff(arrivals(spark, 3000)).collect()}
+    monkeypatch.setattr(lateness, "TASK_PAIRS", 3600, raising=False)
+    found = lateness.window_watermark_tradeoff(arrivals(spark, 3000))
+    assert dealt_tasks(found) == 30
+    assert {tuple(r) for r in found.collect()} == usual
