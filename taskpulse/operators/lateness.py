@@ -72,10 +72,11 @@ def late_window_metrics(
     Events on time and late ones are counted together in one aggregation.
     """
     rows = kept.select(*ARRIVAL_ORDER, "time", "time_ts", "event_type", *DEFAULT_KEYS)
-    t = ordered_buckets(rows, ARRIVAL_ORDER, buckets)
-    t = with_running(t, ARRIVAL_ORDER, F.col("time"), "_m", how="max", inclusive=False)
+    ordered = ordered_buckets(rows, ARRIVAL_ORDER, buckets)
+    tasks = tasks_for(ordered.count() * -(-size_ms // slide_ms), TASK_PAIRS, kept.sparkSession)
+    t = with_running(ordered, ARRIVAL_ORDER, F.col("time"), "_m", how="max", inclusive=False)
     window = F.window("time_ts", f"{size_ms} milliseconds", f"{slide_ms} milliseconds")
-    placed = t.select("event_type", *DEFAULT_KEYS, "_m", window.alias("window"))
+    placed = t.select("event_type", *DEFAULT_KEYS, "_m", window.alias("window")).repartition(tasks, "window", *DEFAULT_KEYS)
     late = F.unix_millis("window.end") <= F.col("_m") - F.lit(watermark_ms)
     counts = placed.groupBy("window", *DEFAULT_KEYS).agg(*event_counts(), F.count_if(late).alias("late_events"))
     return label_metrics(counts.where("late_events > 0"), DEFAULT_KEYS, extra=["late_events"])

@@ -38,6 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskpulse.schemas import ALL_TARGETS, METRIC_COLUMNS, STORED_METRIC_COLUMNS
+from taskpulse.session import tasks_for
 from taskpulse.sources.files import entries, put_text, read_text
 
 RECORD_COLUMNS = [c for c in METRIC_COLUMNS if c != "doc_id"]
@@ -46,6 +47,8 @@ STORED_SCHEMA = (
     "total_events long, fail_count long, evict_count long, kill_count long, total_fail_count long, fail_rate double"
 )
 MANIFESTS = "_manifest"
+# Versions are sorted by record, so this bounds the memory of a task.
+TASK_VERSIONS = 500_000
 # Local file systems check and rename in two steps, so writers of one process take turns.
 _turn = threading.Lock()
 
@@ -275,11 +278,11 @@ def remove_metrics_before(spark: SparkSession, store: str, target: str, before:
 def current_metrics(versions: DataFrame, targets: str | Sequence[str] = ALL_TARGETS) -> DataFrame:
     """The current version of each record per ``(index_name, doc_id)`` in the chosen targets.
 
-    ``max_by`` keeps the row of the greatest ``batch_id``; it aggregates
-    partially on the map side, so repeats and old versions shrink before the
-    shuffle.
+    ``max_by`` keeps the row of the greatest ``batch_id``.  Versions are sorted for
+    it once, after they are dealt by record to as many tasks as their number needs.
     """
     chosen = versions.where(target_filter(targets))
+    chosen = chosen.repartition(tasks_for(chosen.count(), TASK_VERSIONS, versions.sparkSession), "index_name", "doc_id")
     payload = F.struct(*[F.col(c) for c in RECORD_COLUMNS])
     current = chosen.groupBy("index_name", "doc_id").agg(
         F.max("batch_id").alias("batch_id"), F.max_by(payload, F.col("batch_id")).alias("_r")

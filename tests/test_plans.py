@@ -9,6 +9,8 @@ from taskpulse.operators.events import parse_events
 from taskpulse.operators.metrics import failure_metrics
 from taskpulse.operators.timing import retime_events
 from taskpulse.plans import store_jobs, topic_jobs, trace_jobs
+from taskpulse.schemas import STORED_METRIC_COLUMNS
+from taskpulse.sources import metrics_store
 from taskpulse.sources.tables import read_table
 
 
@@ -86,3 +88,20 @@ def test_window_choice_takes_more_tasks_for_more_events(spark, monkeypatch):
     found = lateness.window_watermark_tradeoff(arrivals(spark, 3000))
     assert dealt_tasks(found) == 30
     assert {tuple(r) for r in found.collect()} == usual
+
+
+def test_repairs_take_more_tasks_for_more_events(spark, monkeypatch):
+    usual = {tuple(r) for r in lateness.late_window_metrics(arrivals(spark, 3000)).collect()}
+    monkeypatch.setattr(lateness, "TASK_PAIRS", 400)
+    found = lateness.late_window_metrics(arrivals(spark, 3000))
+    assert dealt_tasks(found) == 30
+    assert usual and {tuple(r) for r in found.collect()} == usual
+
+
+def test_current_records_take_more_tasks_for_more_versions(spark, monkeypatch):
+    monkeypatch.setattr(metrics_store, "TASK_VERSIONS", 100, raising=False)
+    names = {"index_name": "'live'", "doc_id": "string(id div 2)", "batch_id": "id % 2"}
+    versions = spark.range(3000).selectExpr(*(f"{names.get(c, 'id')} AS {c}" for c in STORED_METRIC_COLUMNS))
+    found = metrics_store.current_metrics(versions, "live")
+    assert dealt_tasks(found) == 30
+    assert sorted(r.total_events for r in found.collect()) == list(range(1, 3000, 2))
