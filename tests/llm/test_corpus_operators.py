@@ -114,6 +114,29 @@ def test_any_number_of_sources_can_be_mixed(spark):
     assert mixed.where(f"mix_slot < {figures[2] // 4} AND source = 'big'").count() < 1000
 
 
+def test_a_schedule_made_in_stretches_is_the_whole_schedule():
+    rng = np.random.default_rng(3)
+    for count in (1, 4, 40):
+        blocks, weights = rng.integers(1, 200, count), rng.random(count) + 0.01
+        given, parts = np.zeros(count, np.int64), []
+        while given.sum() < blocks.sum():
+            parts.append(fair_schedule(blocks, weights, given, 17))
+            given = given + np.bincount(parts[-1][0], minlength=count)
+        for whole, pieces in zip(fair_schedule(blocks, weights), zip(*parts)):
+            assert whole.tolist() == np.concatenate(pieces).tolist()
+
+
+def test_blocks_are_as_full_in_large_tables_as_in_small_ones(spark, monkeypatch):
+    monkeypatch.setattr("taskpulse.llm.mixing.STRETCH", 1000)
+    for size in (20_000, 100_000):
+        # One source of 640 rows, and one row in ten is a source of its own.
+        source = "CASE WHEN id < 640 THEN 'small' WHEN id % 10 = 0 THEN string(id) ELSE 'big' END"
+        rows = spark.range(size).selectExpr("id AS doc_id", f"{source} AS source")
+        slots = mix_sources(rows, size_weights(rows)).groupBy("mix_slot").agg(F.count(F.lit(1)).alias("rows"), F.min("source").alias("source"))
+        assert slots.where("source = 'small'").count() == 20
+        assert slots.agg(F.max("rows")).first()[0] == 32 and slots.count() < size / 32 * 1.1 + 1000
+
+
 def test_mix_places_every_row_once(spark, docs, none):
     mixed = mix_sources(docs, size_weights(docs), block_rows=2)
     assert sorted(r.doc_id for r in mixed.collect()) == list(range(len(TEXTS)))
