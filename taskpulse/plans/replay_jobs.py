@@ -11,12 +11,14 @@ from taskpulse.operators.timing import replay_lines, retime_events
 from taskpulse.schemas import LIVE_TARGET, column_names
 from taskpulse.session import scratch_path
 from taskpulse.sources.logs import append_log, read_log_stream
-from taskpulse.sources.metrics_store import current_records, read_metric_store
+from taskpulse.sources.metrics_store import current_numbers, read_metric_store
 from taskpulse.sources.tables import read_table
 from taskpulse.sources.topic import read_topic_table_stream, table_sink
 from taskpulse.streaming.jobs import start_failure_metrics, start_publishing
 
 COUNTS = ("total_events", "fail_count", "evict_count", "kill_count", "total_fail_count")
+# A run of the log is one micro-batch, whose windows are all in the stream's state at once.
+STEP_ROWS = 8_000_000
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -29,7 +31,8 @@ def replay_trace_to_metrics(
 ) -> DataFrame:
     """Replay the task trace through log, topic and streaming metrics, and sum the store per machine and job.
 
-    The log grows in ``steps`` runs of trace order.  After each, the publisher and
+    The log grows in ``steps`` runs of trace order, or in more where these would be
+    longer than ``STEP_ROWS``.  After each, the publisher and
     the metrics job resume on their checkpoints (under ``checkpoint``) and take
     all that is new as one micro-batch, so no event is late.
     """
@@ -39,6 +42,7 @@ def replay_trace_to_metrics(
     replay_lines(retime_events(events, 0, rate)).write.parquet(lines_at)
     lines = spark.read.parquet(lines_at)
     count = lines.count()
+    steps = max(steps, -(-count // STEP_ROWS))
     now = {"availableNow": True}
     for step in range(steps):
         run = lines.where((F.col("seq") >= count * step // steps) & (F.col("seq") < count * (step + 1) // steps))
@@ -46,6 +50,6 @@ def replay_trace_to_metrics(
         _finish(start_publishing(read_log_stream(spark, log), table_sink(topic), f"{checkpoint}/publish", trigger=now))
         records = read_topic_table_stream(spark, topic)
         _finish(start_failure_metrics(records, store, f"{checkpoint}/metrics", trigger=now))
-    records = current_records(read_metric_store(spark, store), LIVE_TARGET)
+    records = current_numbers(read_metric_store(spark, store), LIVE_TARGET, ["machine_ID", "job_ID", *COUNTS])
     sums = records.groupBy("machine_ID", "job_ID").agg(*(F.sum(c).alias(c) for c in COUNTS))
     return sums.withColumn("fail_rate", fail_rate(F.col("total_fail_count"), F.col("total_events")))

@@ -127,7 +127,8 @@ def _write(rows: DataFrame, store: str, versions: tuple[int, int] | None = None)
     spark, commit = rows.sparkSession, uuid.uuid4().hex
     path = f"{store.rstrip('/')}/commit={commit}"
     dated = rows.select(*STORED_METRIC_COLUMNS, F.substring("window_start", 1, 10).alias("window_date"))
-    dated.write.partitionBy("index_name", "window_date").parquet(path)
+    # Hardly a key repeats within a commit, so a dictionary of them would only cost time.
+    dated.write.partitionBy("index_name", "window_date").option("parquet.enable.dictionary#doc_id", "false").parquet(path)
     days = {
         unquote(folder.removeprefix("index_name=")): sorted(
             d.removeprefix("window_date=") for d in entries(spark, f"{path}/{folder}") if d.startswith("window_date=")
@@ -290,6 +291,17 @@ def current_metrics(versions: DataFrame, targets: str | Sequence[str] = ALL_TARG
     return current.select("index_name", "doc_id", "batch_id", *[F.col(f"_r.{c}").alias(c) for c in RECORD_COLUMNS])
 
 
+def current_numbers(versions: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
+    """``doc_id`` and some number columns of one target's current records.
+
+    Single numbers are aggregated by hash, so versions need no sort, and only these
+    columns are read and dealt to tasks.
+    """
+    chosen = versions.where(target_filter(target)).select("doc_id", "batch_id", *columns)
+    chosen = chosen.repartition(tasks_for(chosen.count(), TASK_VERSIONS, versions.sparkSession), "doc_id")
+    return chosen.groupBy("doc_id").agg(*(F.max_by(c, "batch_id").alias(c) for c in columns))
+
+
 def current_records(versions: DataFrame, target: str) -> DataFrame:
     """Current records of one target in record-column order (``doc_id`` first)."""
     cur = current_metrics(versions, target)

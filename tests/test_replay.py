@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.operators.events import parse_events
 from taskpulse.operators.timing import replay_lines, replay_messages, retime_events, trace_event_gaps
-from taskpulse.plans import trace_jobs
+from taskpulse.plans import replay_jobs, trace_jobs
 from taskpulse.schemas import trace_schema
 from taskpulse.sources.logs import read_log
 
@@ -66,3 +66,14 @@ def test_log_and_topic_hold_the_same_replay(spark, small_dir, tmp_path, monkeypa
     assert times[0] == 1000 and times == sorted(times)
     assert [(r.seq, r.time_ms, r.line.encode()) for r in lines] == [(r.seq, r.time_ms, bytes(r.value)) for r in messages]
     assert sorted(r.value for r in read_log(spark, str(tmp_path / "event_log")).collect()) == sorted(r.line for r in lines)
+
+
+def test_a_longer_log_is_counted_in_more_steps(spark, small_dir, tmp_path, monkeypatch):
+    keyed = spark.read.parquet(f"{small_dir}/task_events.parquet").where("machine_ID IS NOT NULL AND job_ID IS NOT NULL")
+    rows = spark.read.parquet(f"{small_dir}/task_events.parquet").count()
+    monkeypatch.setattr(replay_jobs, "STEP_ROWS", rows // 2 + 1)
+    found = replay_jobs.replay_trace_to_metrics(spark, small_dir, str(tmp_path), steps=1).collect()
+    assert len([n for n in (tmp_path / "publish" / "commits").iterdir() if n.name.isdigit()]) == 2
+    # Every event lies in four windows.
+    expected = {(r.machine_ID, r.job_ID): 4 * r["count"] for r in keyed.groupBy("machine_ID", "job_ID").count().collect()}
+    assert {(r.machine_ID, r.job_ID): r.total_events for r in found} == expected
