@@ -68,12 +68,10 @@ def test_log_and_topic_hold_the_same_replay(spark, small_dir, tmp_path, monkeypa
     assert sorted(r.value for r in read_log(spark, str(tmp_path / "event_log")).collect()) == sorted(r.line for r in lines)
 
 
-def test_a_longer_log_is_counted_in_more_steps(spark, small_dir, tmp_path, monkeypatch):
-    keyed = spark.read.parquet(f"{small_dir}/task_events.parquet").where("machine_ID IS NOT NULL AND job_ID IS NOT NULL")
-    rows = spark.read.parquet(f"{small_dir}/task_events.parquet").count()
-    monkeypatch.setattr(replay_jobs, "STEP_ROWS", rows // 2 + 1)
-    found = replay_jobs.replay_trace_to_metrics(spark, small_dir, str(tmp_path), steps=1).collect()
-    assert len([n for n in (tmp_path / "publish" / "commits").iterdir() if n.name.isdigit()]) == 2
-    # Every event lies in four windows.
-    expected = {(r.machine_ID, r.job_ID): 4 * r["count"] for r in keyed.groupBy("machine_ID", "job_ID").count().collect()}
-    assert {(r.machine_ID, r.job_ID): r.total_events for r in found} == expected
+def test_a_longer_log_is_counted_in_more_steps(spark, tmp_path, monkeypatch):
+    trace(spark, [i * 40_000 for i in range(40)]).write.parquet(str(tmp_path / "task_events.parquet"))
+    monkeypatch.setattr(replay_jobs, "STEP_ROWS", 25)
+    found = replay_jobs.replay_trace_to_metrics(spark, str(tmp_path), str(tmp_path / "state"), steps=1).collect()
+    assert len([n for n in (tmp_path / "state" / "publish" / "commits").iterdir() if n.name.isdigit()]) == 2
+    # Half of the rows name a machine, and every event lies in four windows.
+    assert [(r.machine_ID, r.job_ID, r.total_events, r.fail_count) for r in found] == [(7, 6000000001, 80, 0)]
