@@ -10,6 +10,7 @@ from taskpulse.functions.parsing import cast_field
 from taskpulse.schemas import TRACE_TABLES, column_names, trace_schema
 
 PART_NUMBER = r"part-([0-9]+)-of-[0-9]+"
+GZIP_BYTES_PER_TASK = 16_000_000
 
 
 def part_number(column: str = "source_file"):
@@ -26,19 +27,36 @@ def read_trace(spark: SparkSession, table: str, path: str, parts: tuple[int, int
     keeps only part files numbered ``lo`` to ``hi``, filtering on file
     metadata so other files are not read.  A table of a single part file is
     read whole, whatever the range.  A missing path is an error.
+
+    A gzip file can only be unpacked by one task, so the lines of large ones
+    are dealt to all tasks before they are parsed.
     """
     schema = trace_schema(table)
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    reader = spark.read.schema(text).option("header", "false").option("mode", "PERMISSIVE")
-    raw = reader.option("quote", '"').option("escape", '"').csv(path)
-    raw = raw.withColumn("source_file", F.col("_metadata.file_name"))
-    if parts is not None and len(raw.inputFiles()) > 1:
-        lo, hi = parts
-        raw = raw.where(part_number().between(lo, hi))
+    name = F.col("_metadata.file_name").alias("source_file")
+    lines = spark.read.text(path).select("value", name)
+    files = spark.read.format("binaryFile").load(path).select("length", name)
+    if parts is not None and len(lines.inputFiles()) > 1:
+        chosen = part_number().between(*parts)
+        lines, files = lines.where(chosen), files.where(chosen)
+    text = ", ".join(f"`{f.name}` STRING" for f in schema.fields)
+    fields = F.from_csv("value", text, {"mode": "PERMISSIVE", "quote": '"', "escape": '"'})
+    filled = F.col("value").rlike(r"[^\x00-\x20]")
+    raw = _deal_lines(lines, files).where(filled).select(fields.alias("fields"), "source_file").select("fields.*", "source_file")
     given = {f.name: F.nullif(F.col(f.name), F.lit("")) for f in schema.fields}
     return raw.select(*[cast_field(given[f.name], f.dataType).alias(f.name) for f in schema.fields], "source_file")
 
 
+def _deal_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines, shared by all tasks if a gzip file is more than one task's even share of them."""
+    packed = F.when(F.col("source_file").endswith(".gz"), F.col("length"))
+    largest, total = files.agg(F.max(packed), F.sum("length")).first()
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if largest is None or largest <= max(GZIP_BYTES_PER_TASK, total / cores):
+        return lines
+    tasks = max(cores, -(-total // GZIP_BYTES_PER_TASK))
+    return lines.withColumn("line", F.monotonically_increasing_id()).repartition(tasks, "line")
+
+
 def import_trace(spark: SparkSession, folder: str, tables: str, parts: tuple[int, int] | None = None) -> DataFrame:
     """Read the CSV files of all six trace tables into typed Parquet tables, and return every row read.
 

@@ -5,6 +5,7 @@ import gzip
 import pytest
 from pyspark.errors import AnalysisException
 
+from taskpulse.sources import trace
 from taskpulse.sources.trace import read_trace
 
 
@@ -36,3 +37,16 @@ def test_text_comes_back_as_written(spark, tmp_path):
 def test_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         read_trace(spark, "job_events", str(tmp_path / "absent"))
+
+
+def test_tasks_share_the_lines_of_a_large_file(spark, tmp_path, monkeypatch):
+    path = tmp_path / "machine_attributes"
+    # The blank, short and long lines at the end are made up for the test.
+    write(path, 1, *[f'{i},{i}.0,a,"x, {i}",0' for i in range(500)], "", " ", "500,1", "501,1,b,y,1,more")
+    whole = read_trace(spark, "machine_attributes", str(path))
+    monkeypatch.setattr(trace, "GZIP_BYTES_PER_TASK", 100)
+    dealt = read_trace(spark, "machine_attributes", str(path))
+    per_task = [len(rows) for rows in dealt.rdd.glom().collect()]
+    assert sum(per_task) == 502 and max(per_task) < 100
+    assert sorted(dealt.collect(), key=lambda r: r.time) == whole.collect()
+    assert [tuple(r)[:5] for r in whole.collect()[-2:]] == [(500, 1, None, None, None), (501, 1, "b", "y", True)]
